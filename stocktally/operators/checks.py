@@ -71,16 +71,19 @@ def delivery_value(ledger: Ledger, params: AuditParams) -> DataFrame:
                            "qty_received", "qty_on_hand")
 
 
-def issue_price(ledger: Ledger, params: AuditParams, *, scoped: bool = True) -> DataFrame:
+def issue_price(ledger: Ledger, params: AuditParams, *, scoped: bool = True,
+                keep_date: bool = False) -> DataFrame:
     """Postings whose implied unit price strays from their lot's price by more than the tolerance.
 
     ``scoped`` limits the check to postings dated on or after the cutoff; without
     it the whole history is tested. Postings without a lot are not tested.
+    ``keep_date`` adds the posting's ``allocation_date``.
     """
     candidates = postings(ledger, params)
     if scoped:
         candidates = lookback(candidates, "allocation_date", params.cutoff)
-    facts = candidates.select("allocation_id", "owner_id", "delivery_id", "product_id", "qty", "amount")
+    facts = candidates.select("allocation_id", "owner_id", "delivery_id", "product_id", "qty", "amount",
+                              *(["allocation_date"] if keep_date else []))
     lots = ledger.deliveries.select("delivery_id", "delivery_code", "delivery_date", "unit_price")
     off = unit_price_outliers(facts, lots, "delivery_id", amount="amount", qty="qty", price="unit_price",
                               tolerance=params.price_tolerance, min_qty=params.min_abs_qty).distinct()
@@ -88,7 +91,8 @@ def issue_price(ledger: Ledger, params: AuditParams, *, scoped: bool = True) ->
     return labelled.select(
         "allocation_id", "doc_code", "delivery_id", "delivery_code", "delivery_date",
         half_up(F.try_divide(F.col("amount"), F.col("qty")), 4).alias("posting_price"),
-        F.col("unit_price").alias("delivery_price"), "product_code")
+        F.col("unit_price").alias("delivery_price"), "product_code",
+        *(["allocation_date"] if keep_date else []))
 
 
 def price_corrections(ledger: Ledger, params: AuditParams, findings: DataFrame | None = None) -> DataFrame:
@@ -133,18 +137,21 @@ def missing_allocations(ledger: Ledger, params: AuditParams, *, scoped: bool = T
     return unposted.select("line_id", "doc_id", "doc_code", "doc_date", "product_code")
 
 
-def line_totals(ledger: Ledger, params: AuditParams, *, scope: str = "watermark") -> DataFrame:
+def line_totals(ledger: Ledger, params: AuditParams, *, scope: str = "watermark",
+                watermark: int | None = None) -> DataFrame:
     """Lines whose postings do not sum to the line's net value at two places.
 
     ``scope`` is ``"watermark"`` (ids above the line watermark, the nightly
-    rule), ``"date"`` (line dated on or after the cutoff) or ``"none"``. Lines
-    without postings are left to the missing-posting check. The difference is
-    rounded after subtracting, so a finding can show 0.00.
+    rule), ``"date"`` (line dated on or after the cutoff) or ``"none"``. A given
+    ``watermark`` replaces the one computed for the run date. Lines without
+    postings are left to the missing-posting check. The difference is rounded
+    after subtracting, so a finding can show 0.00.
     """
     lines = ledger.stock_lines.where(F.col("kind") != params.unreconciled_line_kind)
     children = postings(ledger, params)
     if scope == "watermark":
-        watermark = line_watermark_value(ledger, params)
+        if watermark is None:
+            watermark = line_watermark_value(ledger, params)
         lines = id_floor(lines, "line_id", watermark)
         children = id_floor(children, "owner_id", watermark)
     elif scope == "date":
