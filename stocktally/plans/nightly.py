@@ -41,8 +41,10 @@ def backfill_findings(ledger: Ledger, params: AuditParams, first: dt.date, last:
     last_night = F.lit(last)
 
     def within_lookback(date_col: str) -> Column:
-        # A row dated d is in scope while as_of - days_back <= d.
-        return F.least(last_night, F.date_add(F.col(date_col), params.days_back))
+        # A row dated d is in scope while as_of - days_back <= d; an undated row never is.
+        # (least() skips NULLs, so the NULL case is spelled out.)
+        date = F.col(date_col)
+        return F.when(date.isNotNull(), F.least(last_night, F.date_add(date, params.days_back)))
 
     a1 = _expand(checks.findings_of("A1", checks.delivery_value(ledger, params)), first, last_night)
 
