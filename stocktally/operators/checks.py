@@ -124,6 +124,12 @@ def missing_allocations(ledger: Ledger, params: AuditParams, *, scoped: bool = T
     A line is live when its header exists and is not cancelled, it is not a kit
     line, and it is not a zero line. ``scoped`` keeps headers dated on or after
     the cutoff. Postings of any date count; reservations do not.
+
+    With the date scope, the in-scope lines are a thin slice of the ledger. Their
+    smallest and largest line id are computed first (one small job), and both
+    the lines and the postings are bounded by that range, a plain comparison
+    the Parquet scans prune row groups with, since ids rise with entry order.
+    The anti join then never compares the whole line table with every posting.
     """
     docs = ledger.stock_docs.where(F.col("subkind") != params.cancelled_subkind)
     if scoped:
@@ -133,7 +139,15 @@ def missing_allocations(ledger: Ledger, params: AuditParams, *, scoped: bool = T
         & ~zero_line(F.col("qty"), F.col("unit_price"), params.zero_qty, params.zero_price))
     live = (lines.select("line_id", "doc_id", "product_code")
             .join(docs.select("doc_id", "doc_code", "doc_date"), "doc_id", "inner"))
-    unposted = unmatched(live, postings(ledger, params), "line_id", "owner_id")
+    posted = postings(ledger, params)
+    if scoped:
+        low, high = live.agg(F.min("line_id"), F.max("line_id")).first()
+        if low is None:
+            live = live.where(F.lit(False))
+        else:
+            live = live.where(F.col("line_id").between(low, high))
+            posted = posted.where(F.col("owner_id").between(low, high))
+    unposted = unmatched(live, posted, "line_id", "owner_id")
     return unposted.select("line_id", "doc_id", "doc_code", "doc_date", "product_code")
 
 

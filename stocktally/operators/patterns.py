@@ -60,12 +60,14 @@ def child_totals(children: DataFrame, child_key: str, amount: str, *, child_id:
                  total: str = "children_total") -> DataFrame:
     """Sum ``amount`` per ``child_key``, counting each distinct child row once.
 
-    The children are hash-partitioned on the parent key once; dropping repeated
-    rows and summing then reuse that partitioning, so the whole step costs a
-    single shuffle. NULL amounts are skipped, and an all-NULL group sums to NULL.
+    Repeated rows are dropped in a shuffle hashed on the whole (narrow) row,
+    which spreads evenly however many children one parent has; the sums are
+    then combined on each executor before the second, small shuffle by parent.
+    A parent holding a third of all children therefore never lands in a single
+    task. NULL amounts are skipped, and an all-NULL group sums to NULL.
     """
     columns = [c for c in (child_id, child_key, amount) if c]
-    distinct = children.select(*columns).repartition(child_key).distinct()
+    distinct = children.select(*columns).distinct()
     return distinct.groupBy(child_key).agg(F.sum(amount).alias(total))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ STATS_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, distin
 
 
 def ingest_snapshot(source: Ledger, target: str, as_of: dt.date,
-                    tables: tuple[str, ...] = tuple(LEDGER_SCHEMAS)) -> DataFrame:
+                    tables: tuple[str, ...] = tuple(LEDGER_SCHEMAS), max_parallel: int = 4) -> DataFrame:
     """Write a snapshot labelled ``as_of`` of ``tables`` from ``source``; return per-table counts."""
     spark = source.spark
     run_id = uuid.uuid4().hex[:16]
-    stats = []
-    for name in tables:
+
+    def land(name: str) -> tuple:
         table = source.table(name)
         key = TABLE_KEYS[name]
         (table.distinct().withColumn("as_of", F.lit(as_of)).withColumn("run", F.lit(run_id))
@@ -39,7 +40,11 @@ def ingest_snapshot(source: Ledger, target: str, as_of: dt.date,
                          F.countDistinct(key).alias("distinct_keys"),
                          F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys")).first()
         written = _snapshot_table(spark, target, name, as_of, run_id).count()
-        stats.append((name, read["rows_read"], written, read["distinct_keys"], read["null_keys"]))
+        return name, read["rows_read"], written, read["distinct_keys"], read["null_keys"]
+
+    # Tables are independent jobs; a few run at once so small tables do not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        stats = list(pool.map(land, tables))
     # The run becomes visible only now, with every table in place.
     (spark.createDataFrame([(as_of, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                            "as_of date, run string, finished_at timestamp")
