@@ -129,6 +129,7 @@ def render(name: str, params: AuditParams | None = None) -> str:
         "stream_daily_posting_counts": lambda: _fill("daily_posting_counts", lag_days=LAG_DAYS),
         "stream_line_totals": lambda: _line_totals(params, "none"),
         "stream_missing_allocations": lambda: _missing(params, False),
+        "tested_postings": lambda: _text("tested_postings"),
     }
     if name not in simple:
         raise KeyError(name)
