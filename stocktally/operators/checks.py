@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.exprs import bit_clear, half_up, money, rounded_equal, zero_line
-from stocktally.functions.frames import lookup
+from stocktally.functions.frames import lookup, sized_broadcast
 from stocktally.operators.patterns import (
     attach_details, reconcile_totals, rounded_mismatch, unit_price_outliers, unmatched,
 )
@@ -23,6 +23,10 @@ from stocktally.schema import CHECK_ORDER, FINDINGS_SCHEMA
 from stocktally.sources.ledger import Ledger
 
 
+# Row bound under which the warehouse dictionary is broadcast to every task.
+WAREHOUSE_BROADCAST_ROWS = 100_000
+
+
 def postings(ledger: Ledger, params: AuditParams) -> DataFrame:
     """Allocation rows that book a document line (``owner_id`` is a line id)."""
     return ledger.allocations.where(F.col("kind") == params.posting_kind)
@@ -64,8 +68,9 @@ def delivery_value(ledger: Ledger, params: AuditParams) -> DataFrame:
                  & rounded_equal(F.col("qty"), F.col("qty_on_hand"), params.qty_scale))
     drifted = rounded_mismatch(lots, "initial_value", "current_value", params.money_scale, given=untouched)
     labelled = with_product_code(drifted, ledger)
-    labelled = lookup(labelled, ledger.warehouses, "warehouse_id", "warehouse_id",
-                      {"warehouse_code": "warehouse_code"})
+    # The warehouse dictionary is broadcast once its size is checked; a larger one is shuffled.
+    houses = sized_broadcast(ledger.warehouses, WAREHOUSE_BROADCAST_ROWS)
+    labelled = lookup(labelled, houses, "warehouse_id", "warehouse_id", {"warehouse_code": "warehouse_code"})
     return labelled.select("delivery_id", "delivery_code", "delivery_date", "product_code",
                            "warehouse_code", "initial_value", "current_value", "qty",
                            "qty_received", "qty_on_hand")
