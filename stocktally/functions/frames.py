@@ -50,12 +50,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "seq") -> Da
     The rows are range-partitioned and sorted by ``order``; each partition counts
     its rows, a running sum over those counts (one row per partition) gives every
     partition its offset, and each row adds its position within the partition.
-    The sorted frame is checkpointed first so both passes see the same partitions.
+    The tagged frame is written once first, so both passes see the same partitions.
     """
-    from stocktally.session import checkpointed
+    from stocktally.session import materialize
 
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = checkpointed(sorted_df.withColumn("__part", F.spark_partition_id())
+    tagged = materialize(sorted_df.withColumn("__part", F.spark_partition_id())
                           .withColumn("__pos", F.monotonically_increasing_id()))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(

@@ -136,3 +136,12 @@ def top_products_by_findings(findings: DataFrame, top: int = 10) -> DataFrame:
     leaders = counts.orderBy(F.col("findings").desc(), F.col("product_code").asc()).limit(top)
     order = Window.orderBy(F.col("findings").desc(), F.col("product_code").asc())
     return leaders.select(F.row_number().over(order).alias("rank"), "product_code", "findings")
+
+
+def write_report_text(messages: DataFrame, path: str) -> None:
+    """Write the messages as plain text lines in report order.
+
+    The sort range-partitions by ``seq``, so the part files, read in name
+    order, hold the lines in report order; no single task writes them all.
+    """
+    messages.orderBy("seq").select("message").write.mode("overwrite").text(path)

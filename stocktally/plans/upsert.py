@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from stocktally.schema import LEDGER_SCHEMAS
-from stocktally.session import checkpointed
+from stocktally.session import materialize
 from stocktally.sources.ledger import conform
 
 ALLOCATION_COLUMNS = [f.name for f in LEDGER_SCHEMAS["allocations"].fields]
@@ -57,7 +57,7 @@ def merge_batch(batch: DataFrame, path: str, batch_id: int, buckets: int = 16) -
     incoming = (incoming.withColumn("__rank", F.row_number().over(newest_first))
                 .where(F.col("__rank") == 1).drop("__rank", "__order")
                 .withColumn("bucket", _bucket(buckets)))
-    incoming = checkpointed(incoming)
+    incoming = materialize(incoming)
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return

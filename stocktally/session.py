@@ -74,7 +74,15 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: later stages, and any task retried after an executor
+    is lost, read the written files instead of recomputing the plan. Unlike an
+    RDD checkpoint of an unpersisted frame, the plan runs once, and the rows
+    are stored columnar.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

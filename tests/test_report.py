@@ -56,3 +56,20 @@ def test_number_rows_is_consecutive_across_partitions(spark):
     numbered = number_rows(df, [F.col("k")], "seq").collect()
     assert sorted(r.seq for r in numbered) == list(range(1, 5001))
     assert [r.k for r in sorted(numbered, key=lambda r: r.seq)] == sorted(r.k for r in numbered)
+
+
+def test_text_report_keeps_report_order(spark, findings):
+    import glob
+    import os
+
+    from stocktally.plans.report import write_report_text
+    from stocktally.session import run_dir
+
+    path = run_dir(spark, "report-text")
+    messages = report_messages(findings)
+    write_report_text(messages.repartition(3), path)
+    lines = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, encoding="utf-8") as handle:
+            lines.extend(handle.read().splitlines())
+    assert lines == [r.message for r in messages.orderBy("seq").collect()]
