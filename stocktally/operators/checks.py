@@ -91,13 +91,15 @@ def issue_price(ledger: Ledger, params: AuditParams, *, scoped: bool = True,
                               *(["allocation_date"] if keep_date else []))
     lots = ledger.deliveries.select("delivery_id", "delivery_code", "delivery_date", "unit_price")
     off = unit_price_outliers(facts, lots, "delivery_id", amount="amount", qty="qty", price="unit_price",
-                              tolerance=params.price_tolerance, min_qty=params.min_abs_qty).distinct()
+                              tolerance=params.price_tolerance, min_qty=params.min_abs_qty)
     labelled = with_product_code(with_owner_line(off, ledger, "owner_id", doc_code="doc_code"), ledger)
+    # Repeats are dropped last: lookups on unique keys keep them identical, and the lookups
+    # can then prune their scans with runtime filters built from the mispriced postings.
     return labelled.select(
         "allocation_id", "doc_code", "delivery_id", "delivery_code", "delivery_date",
         half_up(F.try_divide(F.col("amount"), F.col("qty")), 4).alias("posting_price"),
         F.col("unit_price").alias("delivery_price"), "product_code",
-        *(["allocation_date"] if keep_date else []))
+        *(["allocation_date"] if keep_date else [])).distinct()
 
 
 def price_corrections(ledger: Ledger, params: AuditParams, findings: DataFrame | None = None) -> DataFrame:
@@ -197,11 +199,12 @@ def line_totals(ledger: Ledger, params: AuditParams, *, scope: str = "watermark"
 def dangling_reservations(ledger: Ledger, params: AuditParams) -> DataFrame:
     """Reservations whose order line does not exist; a NULL owner is reported. No date scope."""
     held = reservations(ledger, params).select("allocation_id", "owner_id", "delivery_id", "product_id")
-    dangling = unmatched(held, ledger.order_lines, "owner_id", "order_line_id").distinct()
+    dangling = unmatched(held, ledger.order_lines, "owner_id", "order_line_id")
     labelled = with_product_code(dangling, ledger)
     labelled = lookup(labelled, ledger.deliveries, "delivery_id", "delivery_id",
                       {"delivery_code": "delivery_code"})
-    return labelled.select("allocation_id", "owner_id", "delivery_id", "product_code", "delivery_code")
+    # Repeats dropped last, so the lookups can prune their scans with runtime filters.
+    return labelled.select("allocation_id", "owner_id", "delivery_id", "product_code", "delivery_code").distinct()
 
 
 def _as_findings(df: DataFrame, check_id: str, **fields: Column | str | None) -> DataFrame:

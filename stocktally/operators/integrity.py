@@ -30,11 +30,11 @@ def orphan_postings_without_line(ledger: Ledger, params: AuditParams) -> DataFra
     """Postings whose line does not exist, and whether the line index still lists the owner."""
     booked = postings(ledger, params).select("allocation_id", "owner_id", "delivery_id",
                                              "allocation_date", "amount")
-    orphans = unmatched(booked, ledger.stock_lines, "owner_id", "line_id").distinct()
+    orphans = unmatched(booked, ledger.stock_lines, "owner_id", "line_id")
     indexed = ledger.line_index.select("line_id").withColumn("__listed", F.lit(True))
     flagged = lookup(orphans, indexed, "owner_id", "line_id", {"in_index": "__listed"})
     return flagged.select("allocation_id", "owner_id", "delivery_id", "allocation_date", "amount",
-                          F.coalesce(F.col("in_index"), F.lit(False)).alias("in_index"))
+                          F.coalesce(F.col("in_index"), F.lit(False)).alias("in_index")).distinct()
 
 
 def postings_without_delivery(ledger: Ledger, params: AuditParams) -> DataFrame:

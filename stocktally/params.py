@@ -43,6 +43,11 @@ class AuditParams:
     force_notify: bool = False
     max_lines: int = 1000
 
+    @classmethod
+    def for_today(cls, **changes) -> "AuditParams":
+        """Parameters for a run dated today (the nightly default)."""
+        return cls(as_of=dt.date.today(), **changes)
+
     @property
     def cutoff(self) -> dt.date:
         return self.as_of - dt.timedelta(days=self.days_back)
