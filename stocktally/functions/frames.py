@@ -13,11 +13,6 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above
 _lookup_tags = itertools.count()
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once. Apply after filters, so only candidate rows are shuffled."""
-    return df.distinct()
-
-
 def lookup(df: DataFrame, dim: DataFrame, key: str | Column, dim_key: str,
            columns: Mapping[str, str], how: str = "left") -> DataFrame:
     """Add ``columns`` (new name -> dim column) from ``dim`` where ``key`` equals ``dim_key``.

@@ -53,3 +53,28 @@ def test_scopes_reach_the_scans(spark):
     assert f"GreaterThanOrEqual(allocation_date,{params.cutoff})" in price
     missing = plan_text(checks.missing_allocations(ledger, params))
     assert "GreaterThanOrEqual(owner_id," in missing and "LessThanOrEqual(owner_id," in missing
+
+
+SCALE_LIKE = {
+    # As on a large ledger: no table is small enough to broadcast, and lookup scans are big.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1KB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100MB",
+}
+
+
+def test_lookups_are_pruned_by_runtime_filters_at_scale(spark):
+    ledger = read_ledger(spark, data_dir("sf0.01"))
+    params = AuditParams()
+    for key, value in SCALE_LIKE.items():
+        spark.conf.set(key, value)
+    try:
+        price = checks.issue_price(ledger, params)._jdf.queryExecution().optimizedPlan().toString()
+        totals = checks.line_totals(ledger, params)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for key in SCALE_LIKE:
+            spark.conf.unset(key)
+    # The mispriced postings prune the lot, line and product scans; the lines in scope prune
+    # the posting, header and product scans.
+    assert price.count("might_contain") >= 3
+    assert totals.count("might_contain") >= 3
