@@ -138,10 +138,11 @@ def top_products_by_findings(findings: DataFrame, top: int = 10) -> DataFrame:
     return leaders.select(F.row_number().over(order).alias("rank"), "product_code", "findings")
 
 
-def write_report_text(messages: DataFrame, path: str) -> None:
+def write_report_text(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the messages as plain text lines in report order.
 
     The sort range-partitions by ``seq``, so the part files, read in name
     order, hold the lines in report order; no single task writes them all.
+    An existing folder is an error unless ``mode`` says otherwise.
     """
-    messages.orderBy("seq").select("message").write.mode("overwrite").text(path)
+    messages.orderBy("seq").select("message").write.mode(mode).text(path)

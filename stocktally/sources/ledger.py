@@ -119,18 +119,19 @@ def read_ledger(spark: SparkSession, location: str) -> Ledger:
     return Ledger(spark, lambda name: read_table(spark, location, name))
 
 
-def write_ledger(frames: Mapping[str, DataFrame], location: str, max_parallel: int = 4) -> None:
+def write_ledger(frames: Mapping[str, DataFrame], location: str, max_parallel: int = 4,
+                 mode: str = "errorifexists") -> None:
     """Write ledger tables as ``<location>/<table>.parquet`` folders, several tables at a time.
 
     Each table is its own Spark job; running a few at once keeps the cluster
     busy while small tables finish. Every table is conformed to its declared
-    schema first.
+    schema first. An existing table is an error unless ``mode`` says otherwise.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         name, df = item
-        conform(df, name).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}.parquet")
+        conform(df, name).write.mode(mode).parquet(f"{location.rstrip('/')}/{name}.parquet")
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         list(pool.map(write, frames.items()))
