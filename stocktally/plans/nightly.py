@@ -1,9 +1,9 @@
 """Nightly runs, backfills over a range of nights, and the history of findings across runs.
 
 A backfill does not rerun the audit once per night. Each check's rule, apart
-from its scope, does not depend on the run date, so every check runs once over
-the whole history and each finding is expanded to the nights whose scope
-admits it: all nights for checks without a date scope, the nights up to
+from its scope, does not depend on the run date, so every check runs once, with
+the widest scope any night of the range has, and each finding is expanded to
+the nights whose scope admits it: all nights for checks without a date scope, the nights up to
 ``date + days_back`` for date-scoped ones, and the nights whose line watermark
 lies below the line id for the line-total check. The expansion is a bounded
 ``sequence`` per finding, never a cross product of tables.
@@ -48,7 +48,10 @@ def backfill_findings(ledger: Ledger, params: AuditParams, first: dt.date, last:
 
     a1 = _expand(checks.findings_of("A1", checks.delivery_value(ledger, params)), first, last_night)
 
-    price = checks.issue_price(ledger, params, scoped=False, keep_date=True)
+    # Nothing dated before the first night's cutoff is in scope on any night of the range, so the
+    # date-scoped checks run once with that cutoff, and their scans prune everything older.
+    earliest = params.at(first)
+    price = checks.issue_price(ledger, earliest, scoped=True, keep_date=True)
     price_last = price.select(F.col("allocation_id").alias("__finding"),
                               within_lookback("allocation_date").alias("__last"))
     a2 = (checks.findings_of("A2", price)
@@ -58,7 +61,7 @@ def backfill_findings(ledger: Ledger, params: AuditParams, first: dt.date, last:
     a3 = _expand(corrections.join(price_last, F.col("parent_id") == F.col("__finding")),
                  first, F.col("__last"))
 
-    missing = checks.findings_of("A4", checks.missing_allocations(ledger, params, scoped=False))
+    missing = checks.findings_of("A4", checks.missing_allocations(ledger, earliest, scoped=True))
     a4 = _expand(missing, first, within_lookback("ref_date"))
 
     # Line totals: only lines above the lowest watermark of the range can be in any night's scope.
