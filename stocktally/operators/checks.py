@@ -4,7 +4,9 @@ Every check filters first and adds labels (codes of products, documents, lots
 and warehouses) afterwards, since findings are rare: the label joins then see a
 few rows, and runtime bloom filters keep the big lookup tables' scans small.
 Allocation rows can arrive twice as exact copies; checks drop repeats only
-among their candidate rows, after the filters, never over the whole table.
+among their candidate rows, after the filters (and after the label lookups,
+so that runtime filters can be built from the candidates), never over the
+whole table.
 """
 
 from __future__ import annotations
