@@ -11,6 +11,7 @@ changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ HISTORY_SCHEMA = ("check_id string, entity_id bigint, parent_id bigint, first_se
 def _latest_version(spark: SparkSession, path: str) -> int | None:
     try:
         versions = spark.read.parquet(f"{path}/runs").select("version").distinct().collect()
-    except Exception:  # nothing merged yet
+    except AnalysisException:  # nothing merged yet
         return None
     return max((r[0] for r in versions), default=None)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +120,7 @@ def stored_nights(spark, findings_path: str) -> list[dt.date]:
     """Run dates already stored in a findings table (partition values, read from the folder names)."""
     try:
         table = spark.read.parquet(findings_path)
-    except Exception:  # no table yet
+    except AnalysisException:  # no table yet
         return []
     return [r[0] for r in table.select("as_of").distinct().collect()]
 

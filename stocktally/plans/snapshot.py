@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def latest_run(spark: SparkSession, target: str, as_of: dt.date) -> str | None:
     """The newest finished run for ``as_of``, or None."""
     try:
         runs = spark.read.parquet(f"{target}/_runs").where(F.col("as_of") == F.lit(as_of))
-    except Exception:  # no snapshot yet
+    except AnalysisException:  # no snapshot yet
         return None
     row = runs.orderBy(F.col("finished_at").desc(), F.col("run").desc()).select("run").first()
     return None if row is None else row[0]

@@ -12,6 +12,7 @@ last merged batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,7 @@ def _manifest(spark: SparkSession, path: str, before: int | None = None) -> Data
     """Per bucket, the newest version recorded by batches below ``before``."""
     try:
         entries = spark.read.parquet(f"{path}/manifest")
-    except Exception:  # empty table
+    except AnalysisException:  # empty table
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     if before is not None:
         entries = entries.where(F.col("batch") < before)
@@ -43,7 +44,7 @@ def _manifest(spark: SparkSession, path: str, before: int | None = None) -> Data
 def _rows(spark: SparkSession, path: str, current: DataFrame) -> DataFrame:
     try:
         data = spark.read.parquet(f"{path}/data")
-    except Exception:  # empty table
+    except AnalysisException:  # empty table
         return spark.createDataFrame([], LEDGER_SCHEMAS["allocations"]).withColumn("bucket", F.lit(0))
     # The manifest has one row per bucket, so it is broadcast by a bound set by the bucket count.
     return data.join(F.broadcast(current), ["bucket", "version"], "left_semi").drop("version")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktally.functions.exprs import bit_clear, dec, gap_exceeds, zero_line
+from stocktally.functions.exprs import bit_clear, dec, gap_exceeds, utc_date, zero_line
 from stocktally.operators import checks
 from stocktally.operators.integrity import backdated_rows
 from stocktally.params import AuditParams
@@ -112,8 +112,6 @@ def start_daily_posting_counts(params: AuditParams, stream: DataFrame, sink: str
     by booking date emits the days a batch changed, and each batch stores a new
     version of the day table with those days replaced.
     """
-    from stocktally.functions.exprs import utc_date
-
     posted = drop_repeats(stream.where(F.col("kind") == params.posting_kind), repeats_within).where(
         F.col("allocation_date").isNotNull())
     on_time = F.datediff(utc_date(F.col("entered_at")), F.col("allocation_date")) <= lag_days

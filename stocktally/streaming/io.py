@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows stored by ``write_batch`` (empty with ``schema`` if nothing was written)."""
     try:
         return spark.read.parquet(path).drop("batch")
-    except Exception:  # no batch has produced rows yet
+    except AnalysisException:  # no batch has produced rows yet
         return spark.createDataFrame([], schema)
 
 
@@ -52,7 +53,7 @@ def previous_version(spark: SparkSession, path: str, before: int) -> int | None:
     """The latest stored version below ``before``, or None."""
     try:
         versions = spark.read.parquet(path).where(F.col("version") < before).select("version").distinct()
-    except Exception:  # first version
+    except AnalysisException:  # first version
         return None
     found = versions.agg(F.max("version")).first()[0]
     return None if found is None else int(found)
