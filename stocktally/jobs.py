@@ -182,6 +182,16 @@ def dangling_reservation_qty_by_delivery(spark: SparkSession, location: str) ->
     return integrity.dangling_reservation_qty_by_delivery(read_ledger(spark, location), DEFAULT_PARAMS)
 
 
+def audit_stock_value(spark: SparkSession, location: str) -> DataFrame:
+    """Lots whose current value differs from on-hand quantity times the lot price."""
+    return integrity.stock_value(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
+def postings_dated_before_line(spark: SparkSession, location: str) -> DataFrame:
+    """Postings booked before the date of their line."""
+    return integrity.postings_dated_before_line(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
 # Pricing summaries over the whole history.
 
 def delivery_price_drift_summary(spark: SparkSession, location: str) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.exprs import days_between, rounded_differs, utc_date
+from stocktally.functions.exprs import days_between, half_up, rounded_differs, utc_date
 from stocktally.functions.frames import lookup
 from stocktally.operators.checks import postings
 from stocktally.operators.patterns import unmatched
+from stocktally.operators.scope import id_floor
 from stocktally.params import AuditParams
 from stocktally.sources.ledger import Ledger
 
@@ -169,3 +170,33 @@ def dangling_reservation_qty_by_delivery(ledger: Ledger, params: AuditParams) ->
     return labelled.select("delivery_id", "delivery_code", "reservations",
                            F.col("qty").cast("decimal(18,4)").alias("qty"),
                            F.col("amount").cast("decimal(18,4)").alias("amount"))
+
+
+def stock_value(ledger: Ledger, params: AuditParams) -> DataFrame:
+    """Lots whose current value differs from on-hand quantity times the lot price at two places.
+
+    The untouched-lot check only judges lots nothing was issued from; this one
+    judges every lot above the id floor, so value drift in partly issued lots
+    shows too. A NULL in any tested value drops the lot.
+    """
+    lots = id_floor(ledger.deliveries, "delivery_id", params.min_delivery_id)
+    expected = F.col("qty_on_hand") * F.col("unit_price")
+    drifted = lots.where(rounded_differs(F.col("current_value"), expected, params.money_scale))
+    labelled = lookup(drifted, ledger.products, "product_id", "product_id", {"product_code": "product_code"})
+    labelled = lookup(labelled, ledger.warehouses, "warehouse_id", "warehouse_id",
+                      {"warehouse_code": "warehouse_code"})
+    return labelled.select(
+        "delivery_id", "delivery_code", "product_code", "warehouse_code", "qty_on_hand", "unit_price",
+        "current_value", half_up(expected, 4).alias("expected_value"),
+        half_up(F.col("current_value") - expected, params.money_scale).alias("difference"))
+
+
+def postings_dated_before_line(ledger: Ledger, params: AuditParams) -> DataFrame:
+    """Postings booked on a date before the date of the line they book, with how many days early."""
+    booked = postings(ledger, params).where(F.col("allocation_date").isNotNull()).select(
+        "allocation_id", "owner_id", "allocation_date")
+    lines = ledger.stock_lines.where(F.col("line_date").isNotNull()).select("line_id", "line_date")
+    joined = booked.join(lines, F.col("owner_id") == F.col("line_id"), "inner")
+    early = joined.where(F.col("allocation_date") < F.col("line_date"))
+    return early.select("allocation_id", "owner_id", "allocation_date", "line_date",
+                        F.datediff(F.col("line_date"), F.col("allocation_date")).alias("days_early")).distinct()

@@ -130,6 +130,8 @@ def render(name: str, params: AuditParams | None = None) -> str:
         "stream_line_totals": lambda: _line_totals(params, "none"),
         "stream_missing_allocations": lambda: _missing(params, False),
         "tested_postings": lambda: _text("tested_postings"),
+        "audit_stock_value": lambda: _fill("audit_stock_value", min_delivery_id=params.min_delivery_id),
+        "postings_dated_before_line": lambda: _text("postings_dated_before_line"),
     }
     if name not in simple:
         raise KeyError(name)
@@ -151,7 +153,7 @@ LEDGER_QUERIES = (
     "duplicate_allocation_rows", "line_product_code_mismatch", "backdated_postings",
     "reconcile_delivery_quantities", "dangling_reservation_qty_by_delivery", "delivery_price_drift_summary",
     "top_deliveries_by_price_deviation", "findings_count_by_check", "findings_by_product",
-    "top_products_by_findings",
+    "top_products_by_findings", "audit_stock_value", "postings_dated_before_line",
 )
 
 RUN_QUERIES = (

@@ -18,7 +18,8 @@ PLANNED = [
     "delivery_price_drift_summary", "top_deliveries_by_price_deviation", "approx_hot_products",
     "approx_price_deviation_quantiles", "sampled_issue_price_error_rate", "learned_price_outlier_score",
     "report_messages", "report_digest", "findings_new_since_previous_run", "line_watermark_series",
-    "allocation_watermark_series", "dangling_reservation_qty_by_delivery",
+    "allocation_watermark_series", "dangling_reservation_qty_by_delivery", "audit_stock_value",
+    "postings_dated_before_line",
 ]
 
 
