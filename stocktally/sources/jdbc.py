@@ -46,6 +46,12 @@ def key_bounds(spark: SparkSession, url: str, source_table: str, key: str,
     return int(row["lo"]), int(row["hi"])
 
 
+def rename_columns(df: DataFrame, column_map: Mapping[str, str] | None) -> DataFrame:
+    """Rename source columns to ours (``column_map`` maps theirs to ours); others keep their names."""
+    column_map = dict(column_map or {})
+    return df.select([F.col(c).alias(column_map.get(c, c)) for c in df.columns])
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, *, source_table: str | None = None,
                     column_map: Mapping[str, str] | None = None, num_partitions: int = 1,
                     query_timeout: int = 60, properties: Mapping[str, str] | None = None) -> DataFrame:
@@ -66,8 +72,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, source_table:
                                   num_partitions=num_partitions, query_timeout=query_timeout,
                                   properties=properties))
           .load())
-    renamed = df.select([F.col(c).alias(column_map.get(c, c)) for c in df.columns])
-    return conform(renamed, table)
+    return conform(rename_columns(df, column_map), table)
 
 
 def jdbc_ledger(spark: SparkSession, url: str, *, source_tables: Mapping[str, str] | None = None,

@@ -30,3 +30,20 @@ def test_command_line_defaults():
 def test_params_for_today():
     params = AuditParams.for_today(days_back=5)
     assert params.as_of == dt.date.today() and params.cutoff == dt.date.today() - dt.timedelta(days=5)
+
+
+def test_source_columns_are_renamed_then_conformed(spark):
+    from pyspark.sql import functions as F
+
+    from stocktally.sources.jdbc import rename_columns
+    from stocktally.sources.ledger import conform
+
+    from tests.conftest import data_dir
+
+    # The same table as an ERP would name its columns (made-up source names).
+    theirs = {"doc_id": "id", "doc_code": "kod", "doc_date": "data", "subkind": "subtypi"}
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/stock_docs.parquet").select(
+        *[F.col(ours).alias(src) for ours, src in theirs.items()], F.lit(1).alias("extra"))
+    docs = conform(rename_columns(source, {src: ours for ours, src in theirs.items()}), "stock_docs")
+    assert docs.columns == ["doc_id", "doc_code", "doc_date", "subkind"]
+    assert docs.count() == source.count()
