@@ -26,7 +26,8 @@ MISSING = "(none)"
 
 
 def _t(name: str):
-    return text_or(F.col(name), MISSING)
+    # Line breaks inside a stored code would split the message; they become spaces.
+    return F.regexp_replace(text_or(F.col(name), MISSING), r"[\r\n]+", " ")
 
 
 def _message(check_id: str):

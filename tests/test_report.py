@@ -73,3 +73,10 @@ def test_text_report_keeps_report_order(spark, findings):
         with open(part, encoding="utf-8") as handle:
             lines.extend(handle.read().splitlines())
     assert lines == [r.message for r in messages.orderBy("seq").collect()]
+
+
+def test_messages_stay_on_one_line(spark):
+    # A made-up finding whose product code carries a line break.
+    row = [("A4", 3, 1, None, "D1", None, "P1\nX", None, None, None, None, None, None)]
+    messages = report_messages(spark.createDataFrame(row, FINDINGS_SCHEMA)).collect()
+    assert "\n" not in messages[0].message and "P1 X" in messages[0].message
