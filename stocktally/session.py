@@ -49,24 +49,28 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Folders invented for local sessions without spark.checkpoint.dir, one per Spark application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs in local mode, a fresh folder is created and
-    set; on a cluster an unset folder is an error, since a machine-local folder
-    would not survive the loss of that machine.
+    When it is unset and Spark runs in local mode, a fresh folder is created
+    once per application (the setting itself cannot change at run time); on a
+    cluster an unset folder is an error, since a machine-local folder would not
+    survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="stocktally-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="stocktally-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
