@@ -7,9 +7,11 @@ from stocktally.session import build_session
 
 
 def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd); skip if absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
