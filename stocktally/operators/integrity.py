@@ -90,12 +90,12 @@ def line_index_drift(ledger: Ledger) -> DataFrame:
 def duplicate_allocation_rows(ledger: Ledger) -> DataFrame:
     """Allocation ids that occur in more than one row, with the number of distinct versions.
 
-    Rows are hash-partitioned by id once; counting identical rows (NULLs equal)
-    and then counting per id both reuse that partitioning.
+    Identical rows (NULLs equal) are counted first, and exact copies collapse on
+    each executor before any shuffle, so an id repeated a great many times never
+    lands in one task; the count per id then shuffles one row per version.
     """
     allocations = ledger.allocations
-    per_version = (allocations.repartition("allocation_id")
-                   .groupBy(*allocations.columns).agg(F.count(F.lit(1)).alias("__rows")))
+    per_version = allocations.groupBy(*allocations.columns).agg(F.count(F.lit(1)).alias("__rows"))
     per_id = per_version.groupBy("allocation_id").agg(F.sum("__rows").alias("copies"),
                                                       F.count(F.lit(1)).alias("versions"))
     return per_id.where(F.col("copies") > 1).select("allocation_id", "copies", "versions")
