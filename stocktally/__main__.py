@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
                          force_notify=getattr(args, "force_notify", False))
     if args.command == "nightly":
         stored = nightly.nightly_audit(read_ledger(spark, args.ledger), params, f"{args.output}/findings",
-                                       f"{args.output}/digest")
+                                       f"{args.output}/digest", f"{args.output}/report")
         digest = (spark.read.parquet(f"{args.output}/digest").where(F.col("as_of") == F.lit(params.as_of))
                   .select("subject", "finding_count", "should_notify", "truncated").first())
         print(json.dumps({"as_of": str(params.as_of), "findings": stored.count(),

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from stocktally.operators import checks
 from stocktally.operators.scope import line_watermark_series
 from stocktally.params import AuditParams
-from stocktally.plans.report import report_digest, write_findings, write_partitioned
+from stocktally.plans.report import (
+    report_digest, report_messages, write_findings, write_night_report, write_partitioned,
+)
 from stocktally.schema import FINDING_IDENTITY, FINDINGS_SCHEMA
 from stocktally.sources.ledger import Ledger
 
@@ -82,19 +84,23 @@ def backfill_findings(ledger: Ledger, params: AuditParams, first: dt.date, last:
     return union
 
 
-def nightly_audit(ledger: Ledger, params: AuditParams, findings_path: str, digest_path: str) -> DataFrame:
+def nightly_audit(ledger: Ledger, params: AuditParams, findings_path: str, digest_path: str,
+                  report_path: str | None = None) -> DataFrame:
     """Run every check for ``params.as_of``, store its findings and digest, return the stored rows.
 
     The findings become the ``as_of`` partition of the findings table and the
     digest row the ``as_of`` partition of the digest table; a rerun of the same
     night replaces both. The digest is built from the stored findings, so the
-    two always agree, and the checks run once.
+    two always agree, and the checks run once. With ``report_path`` the night's
+    messages are also stored there as text, one line per finding.
     """
     write_findings(checks.all_findings(ledger, params, ordered=False), findings_path, params.as_of)
     stored = (ledger.spark.read.parquet(findings_path)
               .where(F.col("as_of") == F.lit(params.as_of)).select(*FINDING_COLUMNS, "as_of"))
     digest = report_digest(stored.drop("as_of"), params).withColumn("as_of", F.lit(params.as_of))
     write_partitioned(digest, digest_path)
+    if report_path is not None:
+        write_night_report(report_messages(stored.drop("as_of")), report_path, params.as_of)
     return stored
 
 

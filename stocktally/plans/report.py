@@ -147,3 +147,13 @@ def write_report_text(messages: DataFrame, path: str, mode: str = "errorifexists
     An existing folder is an error unless ``mode`` says otherwise.
     """
     messages.orderBy("seq").select("message").write.mode(mode).text(path)
+
+
+def write_night_report(messages: DataFrame, path: str, as_of) -> None:
+    """Store one night's messages as text under ``as_of=<date>``, in report order.
+
+    Like the findings, the night's folder is replaced on a rerun and other
+    nights are untouched.
+    """
+    (messages.orderBy("seq").select("message").withColumn("as_of", F.lit(as_of))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").text(path))

@@ -28,6 +28,21 @@ def test_nightly_rerun_replaces_its_partition(spark):
     assert len(digest) == 1 and digest[0].finding_count == 17
 
 
+def test_nightly_text_report(spark):
+    import glob
+    import os
+
+    ledger = edge_ledger(spark)
+    out = run_dir(spark, "nightly-report")
+    for _ in range(2):  # a rerun replaces the night's report
+        nightly.nightly_audit(ledger, EDGE_PARAMS, f"{out}/findings", f"{out}/digest", f"{out}/report")
+    lines = []
+    for part in sorted(glob.glob(os.path.join(out, "report", f"as_of={EDGE_PARAMS.as_of}", "part-*"))):
+        with open(part, encoding="utf-8") as handle:
+            lines.extend(handle.read().splitlines())
+    assert len(lines) == 17 and lines[0].startswith("A1 ") and lines[-1].startswith("A6 ")
+
+
 def test_backfill_equals_one_run_per_night(spark):
     ledger = edge_ledger(spark)
     first, last = dt.date(2017, 1, 20), dt.date(2017, 1, 29)
