@@ -5,10 +5,12 @@ each ``*_result`` function reads what the query has stored. The lookup tables
 (lots, lines, headers, order lines, products) are read whole as static
 DataFrames and joined per micro-batch.
 
-Repeated rows are dropped with streaming deduplication on ``allocation_id``.
-Where the verdict depends on one row only (price, dangling, back-dated), the
-rows are filtered before the deduplication, so its state holds findings, not
-the whole ledger.
+Where the verdict depends on one row only (price, dangling, back-dated), each
+micro-batch is judged as a batch query and repeats are dropped against the
+findings earlier batches stored, so no streaming state is kept. Where a total
+is kept (daily counts, line totals, unmatched lines), repeats are dropped with
+streaming deduplication on ``allocation_id`` and the totals live in the state
+store.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from stocktally.operators.integrity import backdated_rows
 from stocktally.params import AuditParams
 from stocktally.sources.ledger import Ledger
 from stocktally.streaming.io import (
-    previous_version, read_batches, read_latest, read_version, table_stream, write_batch, write_version,
+    append_new, previous_version, read_batches, read_latest, read_version, table_stream, write_version,
 )
 
 ISSUE_PRICE_SCHEMA = ("allocation_id bigint, doc_code string, delivery_id bigint, delivery_code string, "
@@ -63,44 +65,50 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str = "appe
 
 def start_issue_price_check(ledger: Ledger, params: AuditParams, stream: DataFrame, sink: str,
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Flag mispriced postings as they arrive; a posting's verdict never changes later."""
-    lots = ledger.deliveries.select("delivery_id", F.col("unit_price").alias("__lot_price"))
-    flagged = (stream.where((F.col("kind") == params.posting_kind)
-                            & (F.abs(F.col("qty")) > dec(params.min_abs_qty)))
-               .join(lots, "delivery_id", "inner")
-               .where(gap_exceeds(F.col("amount"), F.col("qty"), F.col("__lot_price"), params.price_tolerance))
-               .drop("__lot_price")
-               .dropDuplicates(["allocation_id"]))
+    """Flag mispriced postings as they arrive; a posting's verdict never changes later.
+
+    The stream only keeps candidate postings; each micro-batch is then judged
+    as an ordinary batch query, so the lookups of lots, lines and products are
+    pruned by runtime filters built from the batch instead of reading those
+    tables whole every batch. A posting flagged by an earlier batch is not
+    stored again, so the sink itself is the deduplication state and holds
+    findings only.
+    """
+    candidates = stream.where((F.col("kind") == params.posting_kind)
+                              & (F.abs(F.col("qty")) > dec(params.min_abs_qty)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = checks.issue_price(ledger.replace(allocations=batch), params, scoped=False)
-        write_batch(found, sink, batch_id)
+        append_new(found, sink, batch_id)
 
-    return _start(flagged, "issue_price_check", checkpoint, handle, trigger=trigger)
+    return _start(candidates, "issue_price_check", checkpoint, handle, trigger=trigger)
 
 
 def start_dangling_reservations(ledger: Ledger, params: AuditParams, stream: DataFrame, sink: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Flag reservations whose order line does not exist, as they arrive."""
-    owners = ledger.order_lines.select(F.col("order_line_id"))
-    dangling = (stream.where(F.col("kind") == params.reservation_kind)
-                .join(owners, F.col("owner_id") == F.col("order_line_id"), "left_anti")
-                .dropDuplicates(["allocation_id"]))
+    """Flag reservations whose order line does not exist, as they arrive.
+
+    As for the price check, each micro-batch is judged as a batch query and a
+    reservation stored by an earlier batch is not stored again.
+    """
+    held = stream.where(F.col("kind") == params.reservation_kind)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = checks.dangling_reservations(ledger.replace(allocations=batch), params)
-        write_batch(found, sink, batch_id)
+        append_new(found, sink, batch_id)
 
-    return _start(dangling, "dangling_reservations", checkpoint, handle, trigger=trigger)
+    return _start(held, "dangling_reservations", checkpoint, handle, trigger=trigger)
 
 
 def start_backdated_postings(params: AuditParams, stream: DataFrame, sink: str, checkpoint: str,
                              lag_days: int = 7, trigger: dict | None = None) -> StreamingQuery:
     """Flag postings written more than ``lag_days`` after their booking date, as they arrive."""
     late = backdated_rows(stream.where(F.col("kind") == params.posting_kind), lag_days)
-    late = late.dropDuplicates(["allocation_id"])
-    return _start(late, "backdated_postings", checkpoint,
-                  lambda batch, batch_id: write_batch(batch, sink, batch_id), trigger=trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch.distinct(), sink, batch_id)
+
+    return _start(late, "backdated_postings", checkpoint, handle, trigger=trigger)
 
 
 def start_daily_posting_counts(params: AuditParams, stream: DataFrame, sink: str, checkpoint: str,

@@ -41,6 +41,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def earlier_keys(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame:
+    """The ``key`` values stored by batches before ``batch_id`` (none before the first batch)."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:  # no batch has produced rows yet
+        return spark.createDataFrame([], f"{key} bigint")
+    return stored.where(F.col("batch") < batch_id).select(key)
+
+
+def append_new(found: DataFrame, path: str, batch_id: int, key: str = "allocation_id") -> None:
+    """Store the rows of ``found`` whose key no earlier batch stored, as batch ``batch_id``.
+
+    Earlier batches are only read, so replaying a batch recomputes the same
+    rows and replaces its own partition: nothing is lost or repeated.
+    """
+    fresh = found.join(earlier_keys(found.sparkSession, path, batch_id, key), key, "left_anti")
+    write_batch(fresh, path, batch_id)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows stored by ``write_batch`` (empty with ``schema`` if nothing was written)."""
     try:
