@@ -6,14 +6,22 @@ embeddings and pages.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm.line_dedup import drop_shared_lines
+from stocktally.llm.packing import pack_documents
 from stocktally.llm.quality_rules import judge_quality
 from stocktally.llm.shards import shard_documents
+from stocktally.llm.url_rules import UrlRule, judge_urls
+from stocktally.llm.warc import read_archives, write_archives
+from stocktally.session import run_dir
 
 N_SHARDS = 24
+URL_RULES = [UrlRule("org", "/", "allow"), UrlRule("example.org", "/es/", "block"),
+             UrlRule("example.org", "/en/1", "block"), UrlRule("com", "/fr/", "allow"), UrlRule("com", "/de/", "block")]
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -38,3 +46,32 @@ def documents_without_shared_lines(spark: SparkSession, location: str) -> DataFr
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Counts, distances from the language reference and the verdict for every document."""
     return judge_quality(_table(spark, location, "documents").select("doc_id", "text", "lang")).drop("lang")
+
+
+def judged_urls(spark: SparkSession, location: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return judge_urls(_table(spark, location, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write every page to WARC archives, read those back and list their records by page."""
+    path = run_dir(spark, "warc")
+    write_archives(_table(spark, location, "pages").select("page_id", "url", "html"), path)
+
+    def page(record_id: str):
+        return F.regexp_extract(record_id, "([0-9-]+)$", 1).cast("long")
+
+    return read_archives(spark, path).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                                             "record_type", page("refers_to").alias("refers_to"), "verified")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A public tokenizer's file from ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of at most 1024 tokens."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode()).withColumnRenamed("id", "doc_id")
