@@ -11,11 +11,10 @@ are placed by their number within their length, in parallel.
 from __future__ import annotations
 
 import bisect
-import os
-import re
+import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,49 +22,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.frames import number_rows
+from stocktally.session import materialize
 
 END_OF_TEXT = 2
-MEMO_WORDS = 300_000
-# A token never begins inside a word's leading space, so texts can be cut before a
-# space that a visible character follows, and each part encoded on its own.
-PARTS = re.compile(r" (?=\S)")
+# How byte-level BPE splits a text before merging; public, and the same for every file of the kind.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordMemo(dict):
-    """Token ids (little-endian unsigned 32-bit) of text parts, encoded once each while they stay in the memo."""
+def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function from a text to its token ids as little-endian unsigned 32-bit numbers.
 
-    def __init__(self, tokenizer, prefix: str):
-        super().__init__()
-        self.tokenizer, self.prefix = tokenizer, prefix
-
-    def learn(self, parts: set[str]) -> None:
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        new = [part for part in parts if part not in self]
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([self.prefix + part for part in some], add_special_tokens=False)
-            for part, encoding in zip(some, found):
-                self[part] = np.array(encoding.ids, "<u4").tobytes()
-
-
-def encoder(tokenizer_json: str):
-    """A function from texts to their token ids as bytes, equal to encoding each text whole."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    first, later = WordMemo(tokenizer, ""), WordMemo(tokenizer, " ")
+    Byte-level BPE files are run by tiktoken, which gives the same ids several times
+    faster; any other kind by the tokenizers library.
+    """
+    described = json.loads(tokenizer_json)
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    if (described["pre_tokenizer"] or {}).get("type") != "ByteLevel" or described["normalizer"]:
+        from tokenizers import Tokenizer
 
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 200):
-            split = [PARTS.split(text or "") for text in texts[at:at + 200]]
-            first.learn({parts[0] for parts in split})
-            later.learn(set().union(*(parts[1:] for parts in split)))
-            for parts in split:
-                yield first[parts[0]] + b"".join(map(later.__getitem__, parts[1:]))
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    import tiktoken
 
-    return encode
+    # The file writes visible bytes as themselves and the others as characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    ranks = {bytes(byte_of[char] for char in token): rank
+             for token, rank in described["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, text: str = "text",
@@ -82,8 +68,8 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, text: str =
         encode = encoder(tokenizer_json)
         for batch in batches:
             owners, rows = [], []
-            for owner, ids in enumerate(encode(batch.column(1).to_pylist())):
-                ids += end
+            for owner, text_value in enumerate(batch.column(1)):
+                ids = encode(text_value.as_py() or "") + end
                 count = len(ids) // 4
                 cuts = [0, *range(count % capacity or capacity, count + 1, capacity)] if count > capacity else [0, count]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
@@ -201,7 +187,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, t
     with NULL or empty text, has at least its END_OF_TEXT token; repeated rows are
     packed each. An empty table gives an empty result; other columns are left out.
     """
-    pieces = cut_pieces(docs, tokenizer_json, capacity, text, identity)
+    # Written first: sorting samples its input, which would tokenise everything twice.
+    pieces = materialize(cut_pieces(docs, tokenizer_json, capacity, text, identity), "token-pieces")
     numbered = number_rows(pieces, [F.col("length"), F.col("id"), F.col("piece")], "__number")
     histogram = np.zeros(capacity + 1, np.int64)
     for row in numbered.groupBy("length").count().collect():  # at most ``capacity`` rows

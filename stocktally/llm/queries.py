@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm.line_dedup import drop_shared_lines
 from stocktally.llm.packing import pack_documents
+from stocktally.llm.quality_ranking import rank_quality
 from stocktally.llm.quality_rules import judge_quality
 from stocktally.llm.shards import shard_documents
 from stocktally.llm.url_rules import UrlRule, judge_urls
@@ -75,3 +76,15 @@ def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of at most 1024 tokens."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode()).withColumnRenamed("id", "doc_id")
+
+
+def held_out(identity: str) -> Column:
+    """Whether a document's label is kept for testing: a third of all ids, by a checksum of the id."""
+    return F.crc32(F.col(identity).cast("string").cast("binary")) % 3 == 1
+
+
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels that are not held out."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    ranked = rank_quality(docs, _table(spark, location, "labels"), ~held_out("doc_id"))
+    return ranked.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
