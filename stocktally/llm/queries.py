@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm.line_dedup import drop_shared_lines
+from stocktally.llm.near_duplicates import near_duplicate_groups
 from stocktally.llm.packing import pack_documents
 from stocktally.llm.quality_ranking import rank_quality
 from stocktally.llm.quality_rules import judge_quality
@@ -88,3 +89,8 @@ def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
     docs = _table(spark, location, "documents").select("doc_id", "text")
     ranked = rank_quality(docs, _table(spark, location, "labels"), ~held_out("doc_id"))
     return ranked.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 85 percent or more."""
+    return near_duplicate_groups(_table(spark, location, "documents"), width=3, percent=85)
