@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktally.llm.curve_search import nearest_neighbours
 from stocktally.llm.line_dedup import drop_shared_lines
 from stocktally.llm.near_duplicates import near_duplicate_groups
 from stocktally.llm.packing import pack_documents
+from stocktally.llm.pieces import decode_chunks, encode_documents
 from stocktally.llm.quality_ranking import rank_quality
 from stocktally.llm.quality_rules import judge_quality
 from stocktally.llm.shards import shard_documents
@@ -94,3 +96,16 @@ def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 85 percent or more."""
     return near_duplicate_groups(_table(spark, location, "documents"), width=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    return nearest_neighbours(_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """SentencePiece ids of all documents, and whether decoding them gives the text back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_documents(_table(spark, location, "documents").select("doc_id", "text"), model)
+    return decode_chunks(encoded, model).select("doc_id", "chunk", "ids",
+                                                (F.col("decoded") == F.col("text")).alias("restored"))
