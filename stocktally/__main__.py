@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     from pyspark.sql import functions as F
 
+    from stocktally.functions.folders import read_parts
     from stocktally.plans import history, nightly, snapshot
+    from stocktally.schema import FINDINGS_SCHEMA
     from stocktally.session import build_session
     from stocktally.sources.ledger import read_ledger
 
@@ -71,9 +73,10 @@ def main(argv: list[str] | None = None) -> None:
         stats = snapshot.ingest_snapshot(read_ledger(spark, args.ledger), args.output, params.as_of)
         print(json.dumps([r.asDict() for r in stats.collect()]))
     elif args.command == "history":
-        runs = (spark.read.parquet(f"{args.output}/findings")
-                .where(F.col("as_of").between(F.lit(args.first), F.lit(args.last))))
-        version = history.merge_runs(spark, f"{args.output}/history", runs)
+        nights = [night for night in nightly.stored_nights(spark, f"{args.output}/findings")
+                  if args.first <= night <= args.last]
+        runs = read_parts(spark, f"{args.output}/findings", "as_of", nights, FINDINGS_SCHEMA, "date")
+        version = history.merge_runs(spark, f"{args.output}/history", runs, nights)
         print(json.dumps({"history_version": version}))
 
 

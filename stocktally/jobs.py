@@ -281,7 +281,8 @@ def findings_history_merge(spark: SparkSession, location: str, output: str | Non
     output = output or run_dir(spark, "history")
     runs = nightly.run_backfill(read_ledger(spark, location), DEFAULT_PARAMS, BACKFILL_FIRST, BACKFILL_LAST,
                                 f"{output}/findings")
-    history.merge_runs(spark, f"{output}/history", runs)
+    nights = nightly.stored_nights(spark, f"{output}/findings")
+    history.merge_runs(spark, f"{output}/history", runs, nights)
     return history.read_history(spark, f"{output}/history")
 
 

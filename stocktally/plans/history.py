@@ -11,10 +11,12 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktally.functions.folders import read_part, stored_parts, write_part
 from stocktally.schema import FINDING_IDENTITY
 
 HISTORY_SCHEMA = ("check_id string, entity_id bigint, parent_id bigint, first_seen date, "
@@ -22,30 +24,28 @@ HISTORY_SCHEMA = ("check_id string, entity_id bigint, parent_id bigint, first_se
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        versions = spark.read.parquet(f"{path}/runs").select("version").distinct().collect()
-    except AnalysisException:  # nothing merged yet
-        return None
-    return max((r[0] for r in versions), default=None)
+    return max(map(int, stored_parts(spark, f"{path}/runs", "version")), default=None)
 
 
 def _version(spark: SparkSession, path: str, part: str, version: int | None, schema: str) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{path}/{part}").where(F.col("version") == version).drop("version")
+    return read_part(spark, f"{path}/{part}", "version", version, schema)
 
 
-def merge_runs(spark: SparkSession, path: str, runs: DataFrame) -> int:
+def merge_runs(spark: SparkSession, path: str, runs: DataFrame, nights: list[dt.date] | None = None) -> int:
     """Merge runs' findings (``as_of`` plus the identity columns) into the history at ``path``.
 
-    Returns the version now current. Run dates the history already holds are
+    ``nights`` lists the run dates that ``runs`` covers, those without findings
+    included; without it only dates with findings are known. Returns the version now current. Run dates the history already holds are
     ignored; if nothing new remains, no version is written.
     """
     current = _latest_version(spark, path)
     history = _version(spark, path, "findings", current, HISTORY_SCHEMA)
     merged_dates = _version(spark, path, "runs", current, "as_of date")
     fresh = runs.select("as_of", *FINDING_IDENTITY).join(merged_dates, "as_of", "left_anti")
-    fresh_dates = fresh.select("as_of").distinct()
+    covered = runs.select("as_of") if nights is None else spark.createDataFrame([(n,) for n in nights], "as_of date")
+    fresh_dates = covered.distinct().join(merged_dates, "as_of", "left_anti")
     if fresh_dates.limit(1).count() == 0:
         return current if current is not None else -1
     seen = (fresh.distinct().groupBy(*FINDING_IDENTITY)
@@ -61,10 +61,8 @@ def merge_runs(spark: SparkSession, path: str, runs: DataFrame) -> int:
         .alias("runs_seen"))
     version = 0 if current is None else current + 1
     # Findings first, run dates last: a version counts once its run dates are written.
-    (combined.withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{path}/findings"))
-    (merged_dates.unionByName(fresh_dates).withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{path}/runs"))
+    write_part(combined, f"{path}/findings", "version", version)
+    write_part(merged_dates.unionByName(fresh_dates), f"{path}/runs", "version", version)
     return version
 
 

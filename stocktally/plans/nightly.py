@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.functions.folders import mark_part, read_part, read_parts, stored_parts, write_part
 from stocktally.operators import checks
 from stocktally.operators.scope import line_watermark_series
 from stocktally.params import AuditParams
 from stocktally.plans.report import (
-    report_digest, report_messages, write_findings, write_night_report, write_partitioned,
+    report_digest, report_messages, write_findings, write_night_report,
 )
 from stocktally.schema import FINDING_IDENTITY, FINDINGS_SCHEMA
+from stocktally.session import materialize
 from stocktally.sources.ledger import Ledger
 
 FINDING_COLUMNS = [f.name for f in FINDINGS_SCHEMA.fields]
@@ -95,10 +96,9 @@ def nightly_audit(ledger: Ledger, params: AuditParams, findings_path: str, diges
     messages are also stored there as text, one line per finding.
     """
     write_findings(checks.all_findings(ledger, params, ordered=False), findings_path, params.as_of)
-    stored = (ledger.spark.read.parquet(findings_path)
-              .where(F.col("as_of") == F.lit(params.as_of)).select(*FINDING_COLUMNS, "as_of"))
-    digest = report_digest(stored.drop("as_of"), params).withColumn("as_of", F.lit(params.as_of))
-    write_partitioned(digest, digest_path)
+    stored = (read_part(ledger.spark, findings_path, "as_of", params.as_of, FINDINGS_SCHEMA)
+              .withColumn("as_of", F.lit(params.as_of)))
+    write_part(report_digest(stored.drop("as_of"), params), digest_path, "as_of", params.as_of)
     if report_path is not None:
         write_night_report(report_messages(stored.drop("as_of")), report_path, params.as_of)
     return stored
@@ -108,27 +108,33 @@ def run_backfill(ledger: Ledger, params: AuditParams, first: dt.date, last: dt.d
                  findings_path: str, *, skip_done: bool = False) -> DataFrame:
     """Backfill the findings table for the nights ``first`` to ``last``; return the stored rows.
 
-    Each night is its own partition, replaced as a whole, so rerunning a
-    stopped backfill never duplicates a night. With ``skip_done`` the nights
-    already stored are left as they are and only the others are written.
+    Each night is its own partition, replaced as a whole, also where a night has
+    no findings, so rerunning a stopped backfill never duplicates a night. With
+    ``skip_done`` the nights already stored are left as they are, and only the
+    range of the others is computed.
     """
-    findings = backfill_findings(ledger, params, first, last)
-    if skip_done:
-        done = stored_nights(ledger.spark, findings_path)
-        if done:
-            findings = findings.where(~F.col("as_of").isin(*done))
-    write_partitioned(findings, findings_path)
-    return (ledger.spark.read.parquet(findings_path)
-            .where(F.col("as_of").between(F.lit(first), F.lit(last))).select(*FINDING_COLUMNS, "as_of"))
+    nights = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    done = stored_nights(ledger.spark, findings_path) if skip_done else []
+    missing = [night for night in nights if night not in done]
+    if missing:
+        findings = materialize(backfill_findings(ledger, params, missing[0], missing[-1])
+                               .where(F.col("as_of").isin(missing)), "backfill")
+        (findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of").parquet(findings_path))
+        # A dynamic overwrite leaves nights without rows alone: each of those is stored as empty. A night
+        # counts as finished by its own marker.
+        found = {row[0] for row in findings.select("as_of").distinct().collect()}
+        for night in missing:
+            if night in found:
+                mark_part(ledger.spark, findings_path, "as_of", night)
+            else:
+                write_part(findings.limit(0), findings_path, "as_of", night)
+    return read_parts(ledger.spark, findings_path, "as_of", nights, FINDINGS_SCHEMA, "date")
 
 
 def stored_nights(spark, findings_path: str) -> list[dt.date]:
     """Run dates already stored in a findings table (partition values, read from the folder names)."""
-    try:
-        table = spark.read.parquet(findings_path)
-    except AnalysisException:  # no table yet
-        return []
-    return [r[0] for r in table.select("as_of").distinct().collect()]
+    return [dt.date.fromisoformat(night) for night in stored_parts(spark, findings_path, "as_of")]
 
 
 def new_since_previous_run(ledger: Ledger, params: AuditParams) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stocktally.functions.exprs import text_or
+from stocktally.functions.folders import write_part
 from stocktally.functions.frames import number_rows
 from stocktally.operators.checks import report_order
 from stocktally.params import AuditParams
@@ -99,18 +100,10 @@ def report_digest(findings: DataFrame, params: AuditParams) -> DataFrame:
 def write_findings(findings: DataFrame, path: str, as_of: dt.date) -> None:
     """Store one run's findings as the ``as_of`` partition of a findings table.
 
-    Dynamic partition overwrite replaces that partition only: a rerun of the
-    same night leaves one copy, and other nights are untouched.
+    Only that partition is replaced, also by a run without findings: a rerun of
+    the same night leaves one copy, and other nights are untouched.
     """
-    (findings.withColumn("as_of", F.lit(as_of))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(path))
-
-
-def write_partitioned(df: DataFrame, path: str, column: str = "as_of") -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for, keeping all others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    write_part(findings, path, "as_of", as_of)
 
 
 def findings_count_by_check(findings: DataFrame) -> DataFrame:
@@ -155,5 +148,4 @@ def write_night_report(messages: DataFrame, path: str, as_of) -> None:
     Like the findings, the night's folder is replaced on a rerun and other
     nights are untouched.
     """
-    (messages.orderBy("seq").select("message").withColumn("as_of", F.lit(as_of))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").text(path))
+    messages.orderBy("seq").select("message").write.mode("overwrite").text(f"{path}/as_of={as_of}")

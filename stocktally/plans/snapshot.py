@@ -15,10 +15,10 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stocktally.functions.folders import folder_exists
 from stocktally.schema import LEDGER_SCHEMAS, TABLE_KEYS
 from stocktally.sources.ledger import Ledger
 
@@ -34,14 +34,16 @@ def ingest_snapshot(source: Ledger, target: str, as_of: dt.date,
     def land(name: str) -> tuple:
         table = source.table(name)
         key = TABLE_KEYS[name]
-        (table.distinct().withColumn("as_of", F.lit(as_of)).withColumn("run", F.lit(run_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of", "run").parquet(f"{target}/{name}"))
-        read = table.agg(F.count(F.lit(1)).alias("rows_read"),
-                         F.countDistinct(key).alias("distinct_keys"),
-                         F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys")).first()
-        written = _snapshot_table(spark, target, name, as_of, run_id).count()
-        return name, read["rows_read"], written, read["distinct_keys"], read["null_keys"]
+        # The source is read once: its rows are counted on their way into the snapshot.
+        seen = Observation()
+        counted = table.observe(seen, F.count(F.lit(1)).alias("rows"),
+                                F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"))
+        counted.distinct().write.parquet(f"{target}/{name}/as_of={as_of}/run={run_id}")
+        stored = _snapshot_table(spark, target, name, as_of, run_id).agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).first()
+        # Spark reports nothing for a table that it knows to be empty.
+        read = seen.get if stored["rows"] else {"rows": 0, "null_keys": 0}
+        return name, read["rows"], stored["rows"], stored["keys"], read["null_keys"]
 
     # Tables are independent jobs; a few run at once so small tables do not leave the cluster idle.
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
@@ -54,17 +56,14 @@ def ingest_snapshot(source: Ledger, target: str, as_of: dt.date,
 
 
 def _snapshot_table(spark: SparkSession, target: str, name: str, as_of: dt.date, run_id: str) -> DataFrame:
-    return (spark.read.parquet(f"{target}/{name}")
-            .where((F.col("as_of") == F.lit(as_of)) & (F.col("run") == F.lit(run_id)))
-            .drop("as_of", "run"))
+    return spark.read.schema(LEDGER_SCHEMAS[name]).parquet(f"{target}/{name}/as_of={as_of}/run={run_id}")
 
 
 def latest_run(spark: SparkSession, target: str, as_of: dt.date) -> str | None:
     """The newest finished run for ``as_of``, or None."""
-    try:
-        runs = spark.read.parquet(f"{target}/_runs").where(F.col("as_of") == F.lit(as_of))
-    except AnalysisException:  # no snapshot yet
+    if not folder_exists(spark, f"{target}/_runs"):
         return None
+    runs = spark.read.parquet(f"{target}/_runs").where(F.col("as_of") == F.lit(as_of))
     row = runs.orderBy(F.col("finished_at").desc(), F.col("run").desc()).select("run").first()
     return None if row is None else row[0]
 

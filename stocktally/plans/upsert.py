@@ -12,12 +12,11 @@ last merged batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
+from stocktally.functions.folders import folder_exists
 from stocktally.schema import LEDGER_SCHEMAS
 from stocktally.session import materialize
 from stocktally.sources.ledger import conform
@@ -32,20 +31,18 @@ def _bucket(buckets: int):
 
 def _manifest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """Per bucket, the newest version recorded by batches below ``before``."""
-    try:
-        entries = spark.read.parquet(f"{path}/manifest")
-    except AnalysisException:  # empty table
+    if not folder_exists(spark, f"{path}/manifest"):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    entries = spark.read.parquet(f"{path}/manifest")
     if before is not None:
         entries = entries.where(F.col("batch") < before)
     return entries.groupBy("bucket").agg(F.max("version").alias("version"))
 
 
 def _rows(spark: SparkSession, path: str, current: DataFrame) -> DataFrame:
-    try:
-        data = spark.read.parquet(f"{path}/data")
-    except AnalysisException:  # empty table
+    if not folder_exists(spark, f"{path}/data"):
         return spark.createDataFrame([], LEDGER_SCHEMAS["allocations"]).withColumn("bucket", F.lit(0))
+    data = spark.read.parquet(f"{path}/data")
     # The manifest has one row per bucket, so it is broadcast by a bound set by the bucket count.
     return data.join(F.broadcast(current), ["bucket", "version"], "left_semi").drop("version")
 
@@ -54,9 +51,9 @@ def merge_batch(batch: DataFrame, path: str, batch_id: int, buckets: int = 16) -
     """Merge one extract batch into the table at ``path``: new ids are added, known ids replaced."""
     spark = batch.sparkSession
     incoming = conform(batch, "allocations").withColumn("__order", F.monotonically_increasing_id())
-    newest_first = Window.partitionBy("allocation_id").orderBy(F.col("__order").desc())
-    incoming = (incoming.withColumn("__rank", F.row_number().over(newest_first))
-                .where(F.col("__rank") == 1).drop("__rank", "__order")
+    # Combined on each executor first, so an id sent very often does not gather in one task.
+    newest = F.max_by(F.struct(*ALLOCATION_COLUMNS), "__order").alias("row")
+    incoming = (incoming.groupBy("allocation_id").agg(newest).select("row.*")
                 .withColumn("bucket", _bucket(buckets)))
     incoming = materialize(incoming)
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())

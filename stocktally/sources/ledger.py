@@ -40,6 +40,9 @@ def exact_cast(column: Column, source: T.DataType, target: T.DataType, label: st
     """Cast ``column`` to ``target``, raising when a non-NULL value would change."""
     if source == target:
         return column
+    widths = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+    if type(source) in widths and type(target) in widths and widths.index(type(source)) < widths.index(type(target)):
+        return column.cast(target)  # always exact, and filters on it reach the scan
     converted = column.try_cast(target)
     if isinstance(target, T.TimestampType):
         return column.cast(target)

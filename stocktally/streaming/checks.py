@@ -40,19 +40,9 @@ LINE_TOTALS_SCHEMA = ("line_id bigint, line_date date, doc_code string, net_valu
 MISSING_SCHEMA = "line_id bigint, doc_id bigint, doc_code string, doc_date date, product_code string"
 
 
-def drop_repeats(stream: DataFrame, within: str | None = None) -> DataFrame:
-    """Drop repeated allocation rows from a stream.
-
-    By default every allocation id seen is kept in the state store, which is
-    exact whatever the arrival order. With ``within`` (for example
-    ``"30 days"``), ids are kept only for that long after their ``entered_at``,
-    which bounds the state; a copy arriving later than that is then counted
-    again, and rows written longer ago than that behind the newest row are
-    dropped as late.
-    """
-    if within is None:
-        return stream.dropDuplicates(["allocation_id"])
-    return stream.withWatermark("entered_at", within).dropDuplicatesWithinWatermark(["allocation_id"])
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Drop repeated allocation rows; every id seen stays in the state store, so any arrival order is exact."""
+    return stream.dropDuplicates(["allocation_id"])
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str = "append",
@@ -112,15 +102,14 @@ def start_backdated_postings(params: AuditParams, stream: DataFrame, sink: str,
 
 
 def start_daily_posting_counts(params: AuditParams, stream: DataFrame, sink: str, checkpoint: str,
-                               lag_days: int = 7, trigger: dict | None = None,
-                               repeats_within: str | None = None) -> StreamingQuery:
+                               lag_days: int = 7, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-day posting counts, on time and late, and the on-time value.
 
     Postings are deduplicated by id in the state store; a streaming aggregation
     by booking date emits the days a batch changed, and each batch stores a new
     version of the day table with those days replaced.
     """
-    posted = drop_repeats(stream.where(F.col("kind") == params.posting_kind), repeats_within).where(
+    posted = drop_repeats(stream.where(F.col("kind") == params.posting_kind)).where(
         F.col("allocation_date").isNotNull())
     on_time = F.datediff(utc_date(F.col("entered_at")), F.col("allocation_date")) <= lag_days
     days = posted.groupBy("allocation_date").agg(
@@ -140,7 +129,7 @@ def start_daily_posting_counts(params: AuditParams, stream: DataFrame, sink: str
 
 
 def start_line_totals(ledger: Ledger, params: AuditParams, stream: DataFrame, sink: str, checkpoint: str,
-                      trigger: dict | None = None, repeats_within: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """Keep every line's posting total current and store the lines out of balance.
 
     The running total per line lives in the state store; each batch receives
@@ -148,7 +137,7 @@ def start_line_totals(ledger: Ledger, params: AuditParams, stream: DataFrame, si
     stores a new version of the out-of-balance table in which those lines are
     replaced. A line that balances again drops out.
     """
-    totals = (drop_repeats(stream.where(F.col("kind") == params.posting_kind), repeats_within)
+    totals = (drop_repeats(stream.where(F.col("kind") == params.posting_kind))
               .groupBy("owner_id").agg(F.sum("amount").alias("postings_sum")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from stocktally.functions.folders import read_part, read_parts, stored_parts, write_part
 from stocktally.schema import LEDGER_SCHEMAS
 from stocktally.sources.ledger import conform
 
@@ -37,17 +36,13 @@ def table_stream(spark: SparkSession, location: str, table: str,
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's rows as partition ``batch=<id>``, replacing it if it exists."""
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    write_part(df, path, "batch", batch_id)
 
 
 def earlier_keys(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame:
     """The ``key`` values stored by batches before ``batch_id`` (none before the first batch)."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:  # no batch has produced rows yet
-        return spark.createDataFrame([], f"{key} bigint")
-    return stored.where(F.col("batch") < batch_id).select(key)
+    earlier = [batch for batch in stored_parts(spark, path, "batch") if int(batch) < batch_id]
+    return read_parts(spark, path, "batch", earlier, f"{key} bigint", "long").select(key)
 
 
 def append_new(found: DataFrame, path: str, batch_id: int, key: str = "allocation_id") -> None:
@@ -62,32 +57,23 @@ def append_new(found: DataFrame, path: str, batch_id: int, key: str = "allocatio
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows stored by ``write_batch`` (empty with ``schema`` if nothing was written)."""
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except AnalysisException:  # no batch has produced rows yet
-        return spark.createDataFrame([], schema)
+    return read_parts(spark, path, "batch", stored_parts(spark, path, "batch"), schema, "long").drop("batch")
 
 
 def previous_version(spark: SparkSession, path: str, before: int) -> int | None:
     """The latest stored version below ``before``, or None."""
-    try:
-        versions = spark.read.parquet(path).where(F.col("version") < before).select("version").distinct()
-    except AnalysisException:  # first version
-        return None
-    found = versions.agg(F.max("version")).first()[0]
-    return None if found is None else int(found)
+    return max((v for v in map(int, stored_parts(spark, path, "version")) if v < before), default=None)
 
 
 def read_version(spark: SparkSession, path: str, version: int | None, schema: str) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+    return read_part(spark, path, "version", version, schema)
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Store a whole table as version ``version``; earlier versions stay readable."""
-    (df.withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
+    write_part(df, path, "version", version)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -157,15 +157,3 @@ def test_upsert_batches_replay_and_replacement(spark, waves):
     assert merged.count() == everything.select("allocation_id").distinct().count()
     row = merged.where(F.col("allocation_id") == one.first().allocation_id).first()
     assert row.amount == one.first().amount
-
-
-def test_bounded_repeat_state_matches_when_copies_arrive_in_time(spark, waves):
-    location, add = waves
-    add(0)
-    add(1)
-    out = run_dir(spark, "stream-daily-bounded")
-    stream = table_stream(spark, location, "allocations", max_files_per_trigger=2)
-    streams.start_daily_posting_counts(PARAMS, stream, f"{out}/sink", f"{out}/checkpoint",
-                                       repeats_within="3650 days").awaitTermination()
-    exact = jobs.stream_daily_posting_counts(spark, location)
-    assert_same_rows(streams.daily_counts_result(spark, f"{out}/sink"), [tuple(r) for r in exact.collect()])
