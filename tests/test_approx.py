@@ -34,7 +34,7 @@ def test_hot_products_within_bounds(spark, folder):
             assert product not in result
     for product, row in result.items():
         assert abs(row.approx_postings - exact[product]) <= 0.005 * n
-        assert row.share == pytest.approx(row.approx_postings / n, rel=0.05)
+        assert row.share == pytest.approx(row.approx_postings / n)
     assert result, "the hot product must be found"
 
 
