@@ -39,6 +39,25 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def frequent_keys(df: DataFrame, key: str, most: int = 1_000) -> list:
+    """The ``most`` most frequent values of ``key``; any other value has fewer than one row in ``most``."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    return [row[0] for row in counts.orderBy(F.col("__rows").desc(), key).limit(most).collect()]
+
+
+def join_apart(df: DataFrame, dim: DataFrame, key: str, keys: list) -> DataFrame:
+    """Inner join on ``key`` in which the rows of the listed, very frequent ``keys`` are never shuffled by key.
+
+    ``dim`` has one row per key, so its rows for the list are few and are
+    broadcast; all other rows are joined as the planner sees fit. Adaptive
+    execution cannot split a hot key when the result is grouped by the same key;
+    here the grouping combines the hot key's rows where they are read.
+    """
+    listed = F.col(key).isin(keys)
+    apart = df.where(listed).join(F.broadcast(dim.where(listed)), key)
+    return df.where(~listed).join(dim.where(~listed), key).unionByName(apart)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Number the rows 1, 2, ... in ``order`` without moving them into one task.
 

@@ -78,30 +78,37 @@ def delivery_value(ledger: Ledger, params: AuditParams) -> DataFrame:
                            "qty_received", "qty_on_hand")
 
 
-def issue_price(ledger: Ledger, params: AuditParams, *, scoped: bool = True,
-                keep_date: bool = False) -> DataFrame:
-    """Postings whose implied unit price strays from their lot's price by more than the tolerance.
+def mispriced_postings(ledger: Ledger, params: AuditParams, *, scoped: bool = True) -> DataFrame:
+    """Postings whose implied unit price strays from their lot's price by more than the tolerance, unlabelled.
 
     ``scoped`` limits the check to postings dated on or after the cutoff; without
     it the whole history is tested. Postings without a lot are not tested.
-    ``keep_date`` adds the posting's ``allocation_date``.
+    Repeated allocation rows stay repeated.
     """
     candidates = postings(ledger, params)
     if scoped:
         candidates = lookback(candidates, "allocation_date", params.cutoff)
-    facts = candidates.select("allocation_id", "owner_id", "delivery_id", "product_id", "qty", "amount",
-                              *(["allocation_date"] if keep_date else []))
+    facts = candidates.select("allocation_id", "owner_id", "delivery_id", "product_id", "allocation_date",
+                              "qty", "amount")
     lots = ledger.deliveries.select("delivery_id", "delivery_code", "delivery_date", "unit_price")
-    off = unit_price_outliers(facts, lots, "delivery_id", amount="amount", qty="qty", price="unit_price",
-                              tolerance=params.price_tolerance, min_qty=params.min_abs_qty)
+    return unit_price_outliers(facts, lots, "delivery_id", amount="amount", qty="qty", price="unit_price",
+                               tolerance=params.price_tolerance, min_qty=params.min_abs_qty)
+
+
+def label_mispriced(off: DataFrame, ledger: Ledger) -> DataFrame:
+    """Mispriced postings with both prices and the codes of their document and product, once each."""
     labelled = with_product_code(with_owner_line(off, ledger, "owner_id", doc_code="doc_code"), ledger)
     # Repeats are dropped last: lookups on unique keys keep them identical, and the lookups
     # can then prune their scans with runtime filters built from the mispriced postings.
     return labelled.select(
         "allocation_id", "doc_code", "delivery_id", "delivery_code", "delivery_date",
         half_up(F.try_divide(F.col("amount"), F.col("qty")), 4).alias("posting_price"),
-        F.col("unit_price").alias("delivery_price"), "product_code",
-        *(["allocation_date"] if keep_date else [])).distinct()
+        F.col("unit_price").alias("delivery_price"), "product_code").distinct()
+
+
+def issue_price(ledger: Ledger, params: AuditParams, *, scoped: bool = True) -> DataFrame:
+    """The mispriced postings, labelled; ``scoped`` as for ``mispriced_postings``."""
+    return label_mispriced(mispriced_postings(ledger, params, scoped=scoped), ledger)
 
 
 def price_corrections(ledger: Ledger, params: AuditParams, findings: DataFrame | None = None) -> DataFrame:
@@ -109,17 +116,18 @@ def price_corrections(ledger: Ledger, params: AuditParams, findings: DataFrame |
 
     Corrections annotate a finding and never remove it; one on a lot repeats
     under each finding of that lot, and one that is itself a finding pairs with
-    itself. Corrections of any date count.
+    itself. Corrections of any date count. ``findings`` (allocation_id, delivery_id)
+    replaces the mispriced postings of the run date.
     """
     if findings is None:
-        findings = issue_price(ledger, params)
+        findings = mispriced_postings(ledger, params)
     corrections = (postings(ledger, params)
                    .where((F.col("subkind") == params.correction_subkind)
                           & F.col("flag").isin(*params.correction_flags))
                    .select(F.col("allocation_id").alias("correction_id"), "delivery_id", "owner_id",
                            F.col("amount").alias("correction_amount"))
                    .distinct())
-    pairs = attach_details(findings.select(F.col("allocation_id").alias("finding_id"), "delivery_id"),
+    pairs = attach_details(findings.select(F.col("allocation_id").alias("finding_id"), "delivery_id").distinct(),
                            corrections, "delivery_id")
     labelled = with_owner_line(pairs, ledger, "owner_id", doc_code="correction_doc_code",
                                line_columns={"correction_price": "unit_price"})
@@ -262,11 +270,10 @@ def report_order() -> list[Column]:
 
 def run_checks(ledger: Ledger, params: AuditParams) -> dict[str, DataFrame]:
     """Each check's own rows for one run, keyed by check id."""
-    price = issue_price(ledger, params)
     return {
         "A1": delivery_value(ledger, params),
-        "A2": price,
-        "A3": price_corrections(ledger, params, price),
+        "A2": issue_price(ledger, params),
+        "A3": price_corrections(ledger, params),
         "A4": missing_allocations(ledger, params),
         "A5": line_totals(ledger, params),
         "A6": dangling_reservations(ledger, params),

@@ -55,13 +55,14 @@ def backfill_findings(ledger: Ledger, params: AuditParams, first: dt.date, last:
     # Nothing dated before the first night's cutoff is in scope on any night of the range, so the
     # date-scoped checks run once with that cutoff, and their scans prune everything older.
     earliest = params.at(first)
-    price = checks.issue_price(ledger, earliest, scoped=True, keep_date=True)
-    price_last = price.select(F.col("allocation_id").alias("__finding"),
+    # The mispriced postings are few and serve three times, so they are found once and stored.
+    off = materialize(checks.mispriced_postings(ledger, earliest).distinct(), "mispriced-postings")
+    price_last = off.select(F.col("allocation_id").alias("__finding"),
                               within_lookback("allocation_date").alias("__last"))
-    a2 = (checks.findings_of("A2", price)
+    a2 = (checks.findings_of("A2", checks.label_mispriced(off, ledger))
           .join(price_last, F.col("entity_id") == F.col("__finding")))
     a2 = _expand(a2, first, F.col("__last"))
-    corrections = checks.findings_of("A3", checks.price_corrections(ledger, params, price))
+    corrections = checks.findings_of("A3", checks.price_corrections(ledger, params, off))
     a3 = _expand(corrections.join(price_last, F.col("parent_id") == F.col("__finding")),
                  first, F.col("__last"))
 

@@ -30,7 +30,7 @@ def test_learned_model_finds_held_out_outliers(spark):
     df = spark.createDataFrame(rows, "allocation_id long, product_id long, rel_gap double, planted boolean")
     train = df.where(F.col("allocation_id") % 5 != 0)
     held_out = df.where(F.col("allocation_id") % 5 == 0)
-    model = fit_price_model(train, min_postings=30)
+    model = fit_price_model(train)
     scored = score_postings(held_out, model, min_spread=0.001, threshold=5.0).collect()
     flagged = {r.allocation_id for r in scored if r.outlier}
     planted = {r.allocation_id for r in scored if r.planted}
@@ -42,13 +42,24 @@ def test_learned_model_finds_held_out_outliers(spark):
     assert sum(r.outlier for r in typical) <= 0.01 * len(typical)
 
 
-def test_sparse_products_fall_back_to_the_overall_model(spark):
-    rows = made_up_gaps(11, 3000) + [(10_000 + i, 99, 0.0, False) for i in range(3)]
+def test_own_model_takes_over_gradually(spark):
+    # Made-up products that always sit 20% above their lot price, with 1 to 60 postings each.
+    sizes = [1, 28, 29, 30, 31, 32, 60]
+    rows = made_up_gaps(11, 3000) + [(10_000 + 100 * n + i, 1000 + n, 0.2, False) for n in sizes for i in range(n)]
     df = spark.createDataFrame(rows, "allocation_id long, product_id long, rel_gap double, planted boolean")
-    model = fit_price_model(df, min_postings=30)
-    assert model.per_product.where(F.col("product_id") == 99).count() == 0
-    scored = score_postings(df.where(F.col("product_id") == 99), model).collect()
-    assert all(r.model_product is None and r.median_gap == pytest.approx(model.overall_median) for r in scored)
+    scored = score_postings(df.where(F.col("product_id") > 1000), fit_price_model(df)).collect()
+    score = {r.product_id - 1000: r.score for r in scored}
+    assert sorted(score.values(), reverse=True) == [score[n] for n in sizes]
+    assert all(score[n] - score[n + 1] < 0.05 * score[n] for n in (28, 29, 30, 31))
+    assert score[1] > 4 and score[60] < 2
+
+
+def test_postings_without_a_product_use_the_overall_model(spark):
+    rows = made_up_gaps(13, 500) + [(10_000, None, 0.1, False)]
+    df = spark.createDataFrame(rows, "allocation_id long, product_id long, rel_gap double, planted boolean")
+    model = fit_price_model(df)
+    (row,) = score_postings(df.where("product_id is null"), model).collect()
+    assert row.model_product is None and row.median_gap == pytest.approx(model.overall_median)
 
 
 def test_learned_score_on_the_ledger(spark):

@@ -1,10 +1,14 @@
 """Physical plans: no Python in the hot path, no cartesian products, scoped scans pruned."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from stocktally import jobs
 from stocktally.operators import checks
 from stocktally.params import AuditParams
+from stocktally.plans.nightly import backfill_findings
 from stocktally.sources.ledger import read_ledger
 
 from tests.conftest import data_dir
@@ -56,6 +60,15 @@ def test_scopes_reach_the_scans(spark):
     assert "GreaterThanOrEqual(owner_id," in missing and "LessThanOrEqual(owner_id," in missing
 
 
+def test_price_findings_are_computed_once(spark):
+    ledger = read_ledger(spark, data_dir("sf0.01"))
+    corrections = checks.price_corrections(ledger, AuditParams())._jdf.queryExecution().optimizedPlan().toString()
+    assert corrections.count("Join ") <= 4
+    nights = backfill_findings(ledger, AuditParams(), dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+    scans = re.findall(r"Relation \[allocation_id#[^\]]*entered_at#", nights._jdf.queryExecution().optimizedPlan().toString())
+    assert 1 <= len(scans) <= 4
+
+
 SCALE_LIKE = {
     # As on a large ledger: no table is small enough to broadcast, and lookup scans are big.
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stocktally.operators import checks
+from stocktally.functions.frames import frequent_keys, join_apart
+from stocktally.operators import checks, pricing
 from stocktally.params import AuditParams
 from stocktally.schema import LEDGER_SCHEMAS
 from stocktally.sources.ledger import Ledger
@@ -76,6 +77,34 @@ def test_hot_lot_is_split_and_the_answer_is_unchanged(spark):
     assert len(rows) == 600
 
 
+@pytest.mark.parametrize("summary", [pricing.delivery_price_drift_summary, pricing.top_deliveries_by_price_deviation])
+def test_summaries_by_lot_combine_a_hot_lot_where_it_is_read(spark, monkeypatch, summary):
+    ledger = skewed_ledger(spark)
+    with monkeypatch.context() as patched:
+        patched.setattr(pricing, "join_apart", lambda df, dim, key, keys: df.join(dim, key))
+        expected = sorted(tuple(r) for r in summary(ledger, PARAMS).collect())
+    monkeypatch.setattr(pricing, "frequent_keys", lambda df, key: frequent_keys(df, key, 3))
+    for key, value in SKEW_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        rows, plan = _final_plan(summary(ledger, PARAMS))
+    finally:
+        for key in SKEW_SETTINGS:
+            spark.conf.unset(key)
+    assert sorted(tuple(r) for r in rows) == expected and expected
+    assert "Union" in plan and "BroadcastHashJoin" in plan
+
+
+def test_frequent_keys_are_joined_apart(spark):
+    # Made-up rows: key 1 holds half of them, one key has no partner, one is NULL.
+    df = spark.createDataFrame([(1, i) for i in range(6)] + [(2, 6), (2, 7), (3, 8), (4, 9), (None, 10)], "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
+    assert frequent_keys(df, "k", 2) == [1, 2]
+    expected = sorted(tuple(r) for r in df.join(dim, "k").collect())
+    for keys in ([], [1], [1, 2, 3, 4]):
+        assert sorted(tuple(r) for r in join_apart(df, dim, "k", keys).collect()) == expected
+
+
 def test_line_sums_combine_before_the_shuffle_by_line(spark):
     ledger = skewed_ledger(spark)
     plan = checks.line_totals(ledger, PARAMS, scope="none")._jdf.queryExecution().executedPlan().toString()
