@@ -5,7 +5,9 @@ capitals, digits, white space, symbols, other), and words by common function
 word. The reference of a language is the mean histogram over all its documents.
 A document fails when the Jensen-Shannon distance of either histogram to its
 language's reference exceeds a threshold; short texts, whose histograms say
-little, pass. All of it is DataFrame operations; the text is read once.
+little, pass. A text whose language is unknown or has no reference is compared with
+the nearest one, and its words never fail it: few listed words are no fault in
+another language. All of it is DataFrame operations; the text is read once.
 """
 
 from __future__ import annotations
@@ -105,7 +107,7 @@ def _of_words(found: Column) -> Column:
 
 def _of_characters(body: Column) -> Column:
     # Each class is removed in turn, so only the first pass reads the whole text.
-    stages = ["\\p{Ll}+", SPACE_RUN, "\\p{Lu}+", "\\p{N}+", "[#*$%&|<>]+"]
+    stages = ["\\p{Ll}+", SPACE_RUN, "\\p{Lu}+", "\\p{N}+", "[#*$%&|<>]+", "[\\p{Lo}\\p{M}]+"]
 
     def counts(rest: Column, left: list[str], seen: list[Column]) -> Column:
         if not left:
@@ -114,9 +116,13 @@ def _of_characters(body: Column) -> Column:
             less, left[1:], [*seen, F.length(rest) - F.length(less)]))
 
     def summary(classes: Column) -> Column:
-        total = F.length(body)
+        total, caseless = F.length(body), classes[5]
+        middle = [classes[i] for i in range(1, 5)]
+        # Scripts without capitals are "other" in the listed languages, and ordinary letters elsewhere.
         return F.struct(total.cast("long").alias("n_chars"), (total - classes[1]).cast("long").alias("word_chars"),
-                        classes[4].cast("long").alias("n_symbols"), _shares(classes, total).alias("shares"))
+                        classes[4].cast("long").alias("n_symbols"),
+                        _shares(F.array(classes[0], *middle, caseless + classes[6]), total).alias("shares"),
+                        _shares(F.array(classes[0] + caseless, *middle, classes[6]), total).alias("any_script"))
 
     return let(counts(body, stages, []), summary)
 
@@ -131,22 +137,29 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def language_references(counted: DataFrame, rules: QualityRules, lang: str = "lang") -> DataFrame:
     """Mean histograms of all documents of each language that are long enough to say something.
 
-    One row per language of COMMON_WORDS that occurs, and one (NULL language) over
-    all documents, for texts in other or unknown languages: a fixed number of rows.
+    One row with an array ``__references``: an element per language of COMMON_WORDS that
+    occurs, or, if none does, one (NULL language) over all long documents.
     """
     shares = (counted.filter(F.col("counts.words.n_words") >= rules.min_words_for_vocabulary)
-              .select(_listed(lang).alias("language"), F.col("counts.characters.shares").alias("c"),
+              .select(_listed(lang).alias("language"), _classes(lang).alias("c"),
                       F.col("counts.words.vocabulary").alias("v")))
-    means = [F.array(*[F.avg(F.col("c")[i]) for i in range(6)]).alias("class_reference"),
-             F.array(*[F.avg(F.col("v")[i]) for i in range(len(VOCABULARY) + 1)]).alias("vocabulary_reference")]
-    return (shares.filter("language is not null").groupBy("language").agg(*means)
-            .unionByName(shares.agg(*means).select(F.lit(None).cast("string").alias("language"), "*")))
+    means = [F.array(*[F.avg(F.col("c")[i]) for i in range(6)]).alias("classes"),
+             F.array(*[F.avg(F.col("v")[i]) for i in range(len(VOCABULARY) + 1)]).alias("vocabulary")]
+    found = shares.groupBy("language").agg(*means).agg(
+        F.collect_list(F.struct("language", "classes", "vocabulary")).alias("found"))
+    listed = F.filter("found", lambda reference: reference["language"].isNotNull())
+    return found.select(F.when(F.size(listed) > 0, listed).otherwise(F.col("found")).alias("__references"))
 
 
 def _listed(lang: str) -> Column:
     return F.when(F.col(lang).isin(list(COMMON_WORDS)), F.col(lang))
 
 
+def _classes(lang: str) -> Column:
+    characters = F.col("counts.characters")
+    return F.when(_listed(lang).isNotNull(), characters["shares"]).otherwise(characters["any_script"])
+
+
 def jensen_shannon(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (base 2) of two arrays of shares; 0 for equal ones, 1 for disjoint ones."""
 
@@ -164,12 +177,20 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: s
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (BIGINT),
     base_failed, class_distance, vocabulary_distance and kept. Columns of ``docs``
     with one of these names are replaced. A NULL or empty text has no words and so
-    fails; NULL or unlisted languages are compared with the corpus as a whole;
-    repeated rows are judged alike; an empty table gives an empty result.
+    fails. NULL languages and those without a reference get the smallest distances to
+    any reference, and their vocabulary_distance never decides; the distances are NULL
+    if the table has no long text. Repeated rows are judged alike; an empty table gives
+    an empty result.
     """
     counted = materialize(text_counts(docs.drop("counts"), text), "text-counts")
-    references = F.broadcast(language_references(counted, rules, lang))  # a row per listed language
-    joined = counted.join(references, _listed(lang).eqNullSafe(F.col("language")), "left")
+    joined = counted.crossJoin(F.broadcast(language_references(counted, rules, lang)))  # a single row
+    own = F.filter("__references", lambda reference: reference["language"] == _listed(lang))
+    joined = joined.withColumn("__own", own).withColumn(
+        "__references", F.when(F.size("__own") > 0, F.col("__own")).otherwise(F.col("__references")))
+
+    def nearest(shares: Column, histogram: str) -> Column:
+        return F.array_min(F.transform("__references", lambda reference: jensen_shannon(shares, reference[histogram])))
+
     n_words, repeats = F.col("counts.words.n_words"), F.col("counts.words.n_repeat_words")
     judged = joined.withColumns({
         "n_words": n_words,
@@ -178,12 +199,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: s
         "n_dup_lines": F.col("counts.n_dup_lines"),
         "n_repeat_words": repeats,
         "base_failed": (n_words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * n_words),
-        "class_distance": jensen_shannon(F.col("counts.characters.shares"), F.col("class_reference")),
-        "vocabulary_distance": jensen_shannon(F.col("counts.words.vocabulary"), F.col("vocabulary_reference")),
+        "class_distance": nearest(_classes(lang), "classes"),
+        "vocabulary_distance": nearest(F.col("counts.words.vocabulary"), "vocabulary"),
     })
     strange = (((F.col("counts.characters.n_chars") >= rules.min_chars_for_classes)
                 & (F.col("class_distance") > rules.max_class_distance))
-               | ((F.col("n_words") >= rules.min_words_for_vocabulary)
+               | ((F.size("__own") > 0) & (F.col("n_words") >= rules.min_words_for_vocabulary)
                   & (F.col("vocabulary_distance") > rules.max_vocabulary_distance)))
     return (judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
-            .drop("counts", "language", "class_reference", "vocabulary_reference"))
+            .drop("counts", "__references", "__own"))
