@@ -1,10 +1,10 @@
-"""Column expressions shared by the text operators."""
+"""Column expressions and a join shared by the text operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space as the operators count it: the space and the five control characters 0x09-0x0D.
@@ -40,3 +40,15 @@ def hash_order_key(content: Column, identity: Column) -> Column:
     """
     upper = F.shiftleft(F.shiftrightunsigned(F.xxhash64(content), 24), 23)
     return upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(identity), 41))
+
+
+def row_hash(text: str = "text") -> Column:
+    """``__row``: with the id, it tells rows apart whose id is NULL or repeated."""
+    return F.xxhash64(text).alias("__row")
+
+
+def rows_in(docs: DataFrame, kept: DataFrame, text: str = "text", identity: str = "doc_id",
+            kept_identity: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id, which may be NULL, and text are in ``kept`` (an id and ``row_hash``)."""
+    kept = kept.select(F.col(kept_identity).alias("__id"), F.col("__row"))
+    return docs.join(kept, F.col(identity).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__row")), "left_semi")
