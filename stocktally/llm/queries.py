@@ -18,7 +18,9 @@ from stocktally.llm.packing import pack_documents
 from stocktally.llm.pieces import decode_chunks, encode_documents
 from stocktally.llm.quality_ranking import rank_quality
 from stocktally.llm.quality_rules import judge_quality
+from stocktally.llm.ranked_search import search_documents
 from stocktally.llm.shards import shard_documents
+from stocktally.llm.token_files import document_index, write_token_files
 from stocktally.llm.url_rules import UrlRule, judge_urls
 from stocktally.llm.warc import read_archives, write_archives
 from stocktally.session import run_dir
@@ -109,3 +111,15 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
     encoded = encode_documents(_table(spark, location, "documents").select("doc_id", "text"), model)
     return decode_chunks(encoded, model).select("doc_id", "chunk", "ids",
                                                 (F.col("decoded") == F.col("text")).alias("restored"))
+
+
+def tokenised_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Write the ids of all documents to Arrow files, read those back and list where each document lies."""
+    path = run_dir(spark, "tokens")
+    write_token_files(_table(spark, location, "documents"), path, tokenizer_file("word_bpe_49k.json").decode(), end_id=1)
+    return document_index(spark, path).withColumnRenamed("document", "doc_id")
+
+
+def benchmark_matches(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty documents that score highest for every benchmark item."""
+    return search_documents(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
