@@ -1,8 +1,9 @@
 """Token ids of a corpus in Arrow files of equal-length sequences, for training to read in place.
 
 The documents' ids, one after another in order of id, are cut into sequences of one
-length. A file is an Arrow stream whose record batches hold the ids and their mask as
-fixed-size lists, uncompressed: mapped into memory, any sequence is a view of the file.
+length. A file is an Arrow stream whose record batches hold the ids and their mask (one
+bit each, 0 for padding) as fixed-size lists, uncompressed: mapped into memory, any
+sequence is a view of the file. Beside each sequence stand the documents that end in it.
 
 Files go through Spark's own writer and reader, so they can lie in any store that Spark
 reaches and a lost executor's files are written again. That writer ends each value with
@@ -11,6 +12,7 @@ a zero byte; every piece of a file ends in the top byte of a small number, which
 
 from __future__ import annotations
 
+import functools
 import io
 import json
 import re
@@ -25,10 +27,8 @@ from pyspark.sql.window import Window
 
 from stocktally.session import materialize
 
-# Bits of the mask: padding has neither.
-TOKEN, LAST_OF_DOCUMENT = 1, 2
 BATCH_SEQUENCES = 256
-CACHED_WORDS, LONGEST_CACHED = 1_000_000, 64
+CACHED_WORDS, LONGEST_CACHED = 700_000, 64
 # How word-level BPE files split a text; public, and the same for every file of the kind.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Visible ASCII but the apostrophe, which SPLIT treats apart, and "<", which begins special tokens; and SPLIT for these.
@@ -75,6 +75,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@functools.lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str, kind: str) -> WordIds:
+    """One cache of words for all tasks that a Python worker runs."""
+    return WordIds(tokenizer_json, kind)
+
+
 def id_kind(tokenizer_json: str) -> str:
     """The smallest type that holds every id of the tokenizer."""
     from tokenizers import Tokenizer
@@ -89,8 +95,8 @@ class SequencePacker:
         self.length, self.kind = length, kind
         ids = pa.uint16() if kind == "<u2" else pa.uint32()
         # ``position`` comes last: its top byte, which ends a piece, is zero.
-        self.schema = pa.schema([("input_ids", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length)),
-                                 ("documents", pa.list_(pa.int64())), ("position", pa.int64())])
+        self.schema = pa.schema([("input_ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length)),
+                                 ("documents", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())), ("position", pa.int64())])
         self.sink = io.BytesIO()
         self.writer = pa.ipc.new_stream(self.sink, self.schema)
         self.waiting, self.size, self.ends, self.names, self.position = [], 0, [], [], 0
@@ -123,16 +129,15 @@ class SequencePacker:
         for first in range(0, rows, BATCH_SEQUENCES):
             count = min(BATCH_SEQUENCES, rows - first)
             low, high = first * self.length, (first + count) * self.length
-            ids, mask = np.zeros(high - low, self.kind), np.zeros(high - low, np.uint8)
-            held = tokens[low:high]
-            ids[:len(held)], mask[:len(held)] = held, TOKEN
+            ids, held = np.zeros(high - low, self.kind), tokens[low:high]
+            ids[:len(held)] = held
             a, b = np.searchsorted(ends, [low, high])
-            mask[ends[a:b] - low] |= LAST_OF_DOCUMENT
-            offsets = np.searchsorted(ends[a:b] - low, np.arange(count + 1) * self.length)
+            offsets = pa.array(np.searchsorted(ends[a:b] - low, np.arange(count + 1) * self.length), pa.int32())
             self.writer.write_batch(pa.RecordBatch.from_arrays([
                 pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
-                pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(self.names[a:b], pa.int64())),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.arange(high - low) < len(held)), self.length),
+                pa.ListArray.from_arrays(offsets, pa.array(self.names[a:b], pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array((ends[a:b] - low) % self.length, pa.int32())),
                 pa.array(self.position + low + np.arange(count) * self.length)], schema=self.schema))
             yield self._taken()
         used = min(rows * self.length, self.size)
@@ -176,7 +181,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         return pd.Series(np.searchsorted(first_ids, ids.to_numpy(), "right") - 1, dtype="int32")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_json, kind), np.array([end_id], kind).tobytes()
+        words, end = word_ids(tokenizer_json, kind), np.array([end_id], kind).tobytes()
         packer = SequencePacker(length, kind)
 
         def value(piece: bytes) -> pa.RecordBatch:
@@ -207,10 +212,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 begun, start = [], 0
                 for part in pa.ipc.open_stream(content.as_buffer()) if len(content.as_buffer()) else ():
                     ids = part.column("input_ids").flatten().to_numpy()
-                    mask = part.column("mask").flatten().to_numpy()
-                    ids = ids[:np.count_nonzero(mask)]  # padding comes last
+                    ids = ids[:part.column("mask").flatten().true_count]  # padding comes last
+                    places = part.column("ends")
+                    row = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
+                    ends = row * part.schema.field("input_ids").type.list_size + places.flatten().to_numpy() + 1
                     rows, low = [], 0
-                    ends = np.flatnonzero(mask & LAST_OF_DOCUMENT) + 1
                     for name, high in zip(part.column("documents").flatten().to_pylist(), ends.tolist()):
                         whole = np.concatenate([*begun, ids[low:high]]).astype("<u4")
                         rows.append((file, start, name, whole.tobytes()))
@@ -238,7 +244,7 @@ def document_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 class TokenFile:
-    """One file mapped into memory: item ``i`` is its i-th sequence and mask, as views of the file."""
+    """One file mapped into memory: item ``i`` is its i-th sequence, a view of the file, and its mask."""
 
     def __init__(self, file: str):
         self.batches = list(pa.ipc.open_stream(pa.memory_map(file)))
@@ -249,6 +255,6 @@ class TokenFile:
     def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
-        batch = self.batches[i // BATCH_SEQUENCES]
-        ids, mask = (batch.column(name)[i % BATCH_SEQUENCES].values for name in ("input_ids", "mask"))
-        return ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=True)
+        batch, row = self.batches[i // BATCH_SEQUENCES], i % BATCH_SEQUENCES
+        ids, mask = batch.column("input_ids")[row].values, batch.column("mask")[row].values
+        return ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=False)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stocktally.llm.token_files import LAST_OF_DOCUMENT, TOKEN, TokenFile, document_index, read_documents, write_token_files
+from stocktally.llm.token_files import TokenFile, document_index, read_documents, write_token_files
 
 from tests.llm.texts import corpus
 
@@ -41,9 +41,8 @@ def test_documents_come_back_in_order(spark, tmp_path, tokenizer_json, length, f
     assert len(files) > 1 or file_bytes > 1000
     sequences = [file[i] for file in files for i in range(len(file))]
     assert all(len(ids) == len(mask) == length for ids, mask in sequences)
-    together = np.concatenate([ids[mask & TOKEN > 0] for ids, mask in sequences]).astype("<u4").tobytes()
+    together = np.concatenate([ids[mask] for ids, mask in sequences]).astype("<u4").tobytes()
     assert together == b"".join(ids for *_, ids in expected)
-    assert sum(np.count_nonzero(mask & LAST_OF_DOCUMENT) for _, mask in sequences) == len(expected)
 
 
 def test_empty_table_gives_no_documents(spark, tmp_path, tokenizer_json):
