@@ -58,6 +58,37 @@ def join_apart(df: DataFrame, dim: DataFrame, key: str, keys: list) -> DataFrame
     return df.where(~listed).join(dim.where(~listed), key).unionByName(apart)
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], totals: Mapping[str, str]) -> DataFrame:
+    """Add running sums within the groups of ``keys`` without moving a group into one task.
+
+    For each entry (name -> column) of ``totals``, ``name`` becomes the sum of the column over
+    the group's rows up to and including this one in ``order``, and ``name_all`` the
+    sum over the whole group. Rows are sorted by range, so a very large group spans several
+    partitions; sums are taken within each, and a table with one row per
+    group and partition carries them on. Key columns may be NULL, summed columns may not. Give an ``order``
+    that leaves ties only where it does not matter which row comes first.
+    """
+    from stocktally.session import materialize
+
+    placed = materialize(df.repartitionByRange(*keys, *order).withColumn("__part", F.spark_partition_id()), "ordered")
+    here = Window.partitionBy("__part", *keys)
+    summed = placed.select("*", *[F.sum(column).over(here.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+                                  .alias(name) for name, column in totals.items()])
+    parts = placed.groupBy("__part", *keys).agg(*[F.sum(column).alias(f"__{name}") for name, column in totals.items()])
+    # A group has at most one row per partition here.
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(F.col("__part").alias("__p"), *[F.col(key).alias(f"__key_{key}") for key in keys],
+                           *[F.coalesce(F.sum(f"__{name}").over(before), F.lit(0)).alias(f"__before_{name}") for name in totals],
+                           *[F.sum(f"__{name}").over(group).alias(f"{name}_all") for name in totals])
+    same = F.col("__part") == F.col("__p")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"__key_{key}"))
+    joined = summed.join(carried, same)
+    return joined.select(*df.columns, *[(F.col(name) + F.col(f"__before_{name}")).alias(name) for name in totals],
+                         *[f"{name}_all" for name in totals])
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Number the rows 1, 2, ... in ``order`` without moving them into one task.
 

@@ -7,11 +7,12 @@ wrap take a ``Ledger`` and an ``AuditParams`` for any other setting.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktally.operators import checks, integrity, pricing, scope
+from stocktally.operators import checks, integrity, price_history, pricing, scope
 from stocktally.params import AuditParams
 from stocktally.plans import history, nightly, report, snapshot, upsert
 from stocktally.session import run_dir
@@ -26,6 +27,7 @@ BACKFILL_LAST = dt.date(2024, 12, 31)
 # The run dates the watermark series cover by default.
 SERIES_FIRST = dt.date(2024, 1, 1)
 SERIES_LAST = dt.date(2025, 1, 31)
+MONTH_ENDS = [dt.date(2024, month, calendar.monthrange(2024, month)[1]) for month in range(1, 13)]
 
 
 def audit_delivery_value(spark: SparkSession, location: str) -> DataFrame:
@@ -229,6 +231,33 @@ def learned_price_outlier_score(spark: SparkSession, location: str) -> DataFrame
     return pricing.learned_price_outlier_score(read_ledger(spark, location), DEFAULT_PARAMS)
 
 
+# What wrong prices did over time.
+
+def explain_price_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Price findings of the whole history, told apart by whether a later correction explains them."""
+    return price_history.explain_price_findings(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
+def stock_value_distortion(spark: SparkSession, location: str) -> DataFrame:
+    """Per product and day, how far wrong prices distort a stock value worked back by postings."""
+    return price_history.stock_value_distortion(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
+def lot_price_break(spark: SparkSession, location: str) -> DataFrame:
+    """The posting from which on a lot's issues are priced wrongly."""
+    return price_history.lot_price_break(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
+def lookback_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Price findings that the nightly audit sees and misses at each look-back setting."""
+    return price_history.lookback_coverage(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
+def month_end_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Stock at every month end of 2024, valued by lots and by postings."""
+    return price_history.month_end_stock(read_ledger(spark, location), DEFAULT_PARAMS, MONTH_ENDS)
+
+
 # Reports over one run's findings.
 
 def _run_findings(spark: SparkSession, location: str) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.exprs import days_between, half_up, rounded_differs, utc_date
+from stocktally.functions.exprs import days_between, half_up, money, rounded_differs, utc_date
 from stocktally.functions.frames import lookup
 from stocktally.operators.checks import postings
-from stocktally.operators.patterns import unmatched
+from stocktally.operators.patterns import child_totals, unmatched
 from stocktally.operators.scope import id_floor
 from stocktally.params import AuditParams
 from stocktally.sources.ledger import Ledger
@@ -134,28 +134,22 @@ def backdated_rows(rows: DataFrame, lag_days: int = 7) -> DataFrame:
 
 
 def reconcile_delivery_quantities(ledger: Ledger, params: AuditParams) -> DataFrame:
-    """Lots whose posted quantity differs from received minus on-hand quantity at three places.
+    """Lots whose stock card disagrees with their postings at three places.
 
-    The posted quantity is the sum of the lot's distinct postings (issues count
-    positive, returns negative; price corrections carry no quantity). A lot
-    with no postings has issued nothing, so it is reported when stock left it.
-    Lots with a NULL received or on-hand quantity cannot be judged and are skipped.
+    The card (``lot_stock``) says how much ever came into a lot and how much is
+    left; the difference should have been issued by postings. Their quantities
+    are summed once per posting, returns being negative; a lot without postings has issued
+    nothing. A lot with a NULL on its card cannot be judged.
     """
-    booked = (postings(ledger, params).select("allocation_id", "delivery_id", "qty")
-              .where(F.col("delivery_id").isNotNull()).distinct())
-    per_lot = booked.groupBy("delivery_id").agg(F.sum("qty").alias("posted_qty"),
-                                                F.count(F.lit(1)).alias("postings"))
-    lots = ledger.deliveries.select("delivery_id", "delivery_code", "product_id", "qty_received",
-                                    "qty_on_hand")
-    joined = lots.join(per_lot, "delivery_id", "left")
-    expected = F.col("qty_received") - F.col("qty_on_hand")
-    posted = F.coalesce(F.col("posted_qty"), F.lit(0))
-    return (joined.where(rounded_differs(posted, expected, params.qty_scale))
-            .select("delivery_id", "delivery_code", "product_id", "qty_received", "qty_on_hand",
-                    expected.cast("decimal(18,4)").alias("expected_issued"),
-                    posted.cast("decimal(18,4)").alias("posted_qty"),
-                    F.coalesce(F.col("postings"), F.lit(0)).alias("postings"),
-                    (posted - expected).cast("decimal(18,4)").alias("difference")))
+    booked = postings(ledger, params).where(F.col("delivery_id").isNotNull() & F.col("qty").isNotNull())
+    issued = child_totals(booked, "delivery_id", "qty", child_id="allocation_id", total="issued")
+    cards = ledger.lot_stock.join(issued, "delivery_id", "left").withColumn(
+        "issued", money(F.coalesce(F.col("issued"), F.lit(0))))
+    left = F.col("qty_received") - F.col("qty_on_hand")
+    off = cards.where(rounded_differs(F.col("issued"), left, params.qty_scale))
+    labelled = lookup(off, ledger.deliveries, "delivery_id", "delivery_id", {"delivery_code": "delivery_code"})
+    return labelled.select("delivery_id", "delivery_code", "qty_received", "qty_on_hand", "issued",
+                           money(F.col("issued") - left).alias("difference"))
 
 
 def dangling_reservation_qty_by_delivery(ledger: Ledger, params: AuditParams) -> DataFrame:

@@ -18,6 +18,8 @@ SQL_DIR = Path(__file__).parent / "sql"
 # Run dates of the watermark series and of the backfill and history queries.
 SERIES_RANGE = (dt.date(2024, 1, 1), dt.date(2025, 1, 31))
 BACKFILL_RANGE = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+# Months that the month-end stock report covers.
+REPORT_YEAR = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 LAG_DAYS = 7
 
 
@@ -132,6 +134,11 @@ def render(name: str, params: AuditParams | None = None) -> str:
         "tested_postings": lambda: _text("tested_postings"),
         "audit_stock_value": lambda: _fill("audit_stock_value", min_delivery_id=params.min_delivery_id),
         "postings_dated_before_line": lambda: _text("postings_dated_before_line"),
+        "explain_price_findings": lambda: _text("explain_price_findings"),
+        "stock_value_distortion": lambda: _text("stock_value_distortion"),
+        "lot_price_break": lambda: _fill("lot_price_break", tested_postings=_text("tested_postings")),
+        "lookback_coverage": lambda: _text("lookback_coverage"),
+        "month_end_stock": lambda: _fill("month_end_stock", first=REPORT_YEAR[0], last=REPORT_YEAR[1]),
     }
     if name not in simple:
         raise KeyError(name)
@@ -154,6 +161,7 @@ LEDGER_QUERIES = (
     "reconcile_delivery_quantities", "dangling_reservation_qty_by_delivery", "delivery_price_drift_summary",
     "top_deliveries_by_price_deviation", "findings_count_by_check", "findings_by_product",
     "top_products_by_findings", "audit_stock_value", "postings_dated_before_line",
+    "explain_price_findings", "stock_value_distortion", "lot_price_break", "lookback_coverage", "month_end_stock",
 )
 
 RUN_QUERIES = (

@@ -1,13 +1,8 @@
--- Lots whose posted quantity (distinct postings) differs from received minus on-hand at three places.
-WITH per_lot AS (
-    SELECT delivery_id, sum(qty) AS posted_qty, count(*) AS postings
-    FROM (SELECT DISTINCT allocation_id, delivery_id, qty FROM allocations WHERE kind = 37 AND delivery_id IS NOT NULL) p
-    GROUP BY delivery_id
-)
-SELECT l.delivery_id, l.delivery_code, l.product_id, l.qty_received, l.qty_on_hand,
-       CAST(l.qty_received - l.qty_on_hand AS DECIMAL(18, 4)) AS expected_issued,
-       CAST(coalesce(t.posted_qty, 0) AS DECIMAL(18, 4)) AS posted_qty,
-       coalesce(t.postings, 0) AS postings,
-       CAST(coalesce(t.posted_qty, 0) - (l.qty_received - l.qty_on_hand) AS DECIMAL(18, 4)) AS difference
-FROM deliveries l LEFT JOIN per_lot t ON t.delivery_id = l.delivery_id
-WHERE round(coalesce(t.posted_qty, 0), 3) <> round(l.qty_received - l.qty_on_hand, 3)
+SELECT s.delivery_id,
+       (SELECT d.delivery_code FROM deliveries d WHERE d.delivery_id = s.delivery_id) AS delivery_code,
+       s.qty_received, s.qty_on_hand, CAST(i.issued AS DECIMAL(18,4)) AS issued,
+       CAST(i.issued - (s.qty_received - s.qty_on_hand) AS DECIMAL(18,4)) AS difference
+FROM lot_stock s, LATERAL (
+    SELECT coalesce(sum(qty), 0) AS issued
+    FROM (SELECT DISTINCT * FROM allocations WHERE kind = 37) p WHERE p.delivery_id = s.delivery_id) i
+WHERE round(i.issued, 3) <> round(s.qty_received - s.qty_on_hand, 3)

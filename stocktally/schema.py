@@ -80,6 +80,17 @@ LEDGER_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables beside the ledger's eight that some reports read. The feed sends allocation rows as they are entered.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "lot_stock": _struct(
+        ("delivery_id", T.LongType()),
+        ("qty_received", MONEY),
+        ("qty_on_hand", MONEY),
+    ),
+    "allocation_feed": LEDGER_SCHEMAS["allocations"],
+}
+TABLE_SCHEMAS: dict[str, T.StructType] = {**LEDGER_SCHEMAS, **SIDE_SCHEMAS}
+
 # Columns a source may lack without failing the load; they are read as NULL.
 OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
     "products": frozenset({"product_name"}),

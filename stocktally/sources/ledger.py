@@ -1,6 +1,6 @@
 """Load ledger tables with declared schemas.
 
-Each table is checked against ``LEDGER_SCHEMAS`` when it is opened: a missing
+Each table is checked against ``TABLE_SCHEMAS`` when it is opened: a missing
 column or one of the wrong type stops the run before any check reads it. Narrow
 numeric types are widened only when the value survives the cast unchanged; a
 value the declared type cannot hold raises instead of being rounded or clipped.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktally.schema import LEDGER_SCHEMAS, OPTIONAL_COLUMNS
+from stocktally.schema import OPTIONAL_COLUMNS, TABLE_SCHEMAS
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -54,7 +54,7 @@ def exact_cast(column: Column, source: T.DataType, target: T.DataType, label: st
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` with the declared types."""
-    declared = LEDGER_SCHEMAS[table]
+    declared = TABLE_SCHEMAS[table]
     optional = OPTIONAL_COLUMNS.get(table, frozenset())
     present = {f.name.lower(): f for f in df.schema.fields}
     columns = []
@@ -93,7 +93,7 @@ class Ledger:
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def table(self, name: str) -> DataFrame:
-        if name not in LEDGER_SCHEMAS:
+        if name not in TABLE_SCHEMAS:
             raise KeyError(f"not a ledger table: {name}")
         if name not in self._frames:
             if self._loader is None:
@@ -102,7 +102,7 @@ class Ledger:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in LEDGER_SCHEMAS:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
 

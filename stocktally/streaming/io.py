@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktally.functions.folders import read_part, read_parts, stored_parts, write_part
-from stocktally.schema import LEDGER_SCHEMAS
+from stocktally.schema import TABLE_SCHEMAS
 from stocktally.sources.ledger import conform
 
 
@@ -24,7 +24,7 @@ def table_stream(spark: SparkSession, location: str, table: str,
     to, or a single file, which is then read as one batch.
     """
     path = f"{location.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(LEDGER_SCHEMAS[table]).option("latestFirst", "false")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_directory(spark, path):

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 LEDGER_TABLES = ("deliveries", "allocations", "stock_lines", "stock_docs", "products", "warehouses",
-                 "order_lines", "line_index")
+                 "order_lines", "line_index", "lot_stock", "allocation_feed")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
