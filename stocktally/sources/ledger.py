@@ -36,12 +36,17 @@ def _castable(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
+def widens(source: T.DataType, target: T.DataType) -> bool:
+    """Whether ``target`` is a wider whole-number type, which holds every value of ``source``."""
+    widths = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+    return type(source) in widths and type(target) in widths and widths.index(type(source)) < widths.index(type(target))
+
+
 def exact_cast(column: Column, source: T.DataType, target: T.DataType, label: str) -> Column:
     """Cast ``column`` to ``target``, raising when a non-NULL value would change."""
     if source == target:
         return column
-    widths = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
-    if type(source) in widths and type(target) in widths and widths.index(type(source)) < widths.index(type(target)):
+    if widens(source, target):
         return column.cast(target)  # always exact, and filters on it reach the scan
     converted = column.try_cast(target)
     if isinstance(target, T.TimestampType):
