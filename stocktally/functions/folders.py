@@ -23,6 +23,13 @@ def stored_parts(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(status.getPath().getParent().getName().partition("=")[2] for status in found)
 
 
+def part_names(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values in the names of the folders ``<path>/<column>=<value>``, finished or not."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().getName().partition("=")[2] for status in found)
+
+
 def write_part(df: DataFrame, path: str, column: str, value) -> None:
     """Store ``df`` as the folder ``<path>/<column>=<value>``, replacing what that folder held."""
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")

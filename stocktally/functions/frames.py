@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,30 +63,42 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
     For each entry (name -> column) of ``totals``, ``name`` becomes the sum of the column over
     the group's rows up to and including this one in ``order``, and ``name_all`` the
-    sum over the whole group. Rows are sorted by range, so a very large group spans several
-    partitions; sums are taken within each, and a table with one row per
-    group and partition carries them on. Key columns may be NULL, summed columns may not. Give an ``order``
-    that leaves ties only where it does not matter which row comes first.
+    sum over the whole group. Summed columns may not be NULL. See ``_running`` for the rest.
+    """
+    return _running(df, keys, order, totals, F.sum, lambda here, before: here + F.coalesce(before, F.lit(0)))
+
+
+def running_largest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], largest: Mapping[str, str]) -> DataFrame:
+    """As ``running_totals``, with the largest value so far instead of the sum; NULLs are skipped."""
+    return _running(df, keys, order, largest, F.max, F.greatest)
+
+
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Mapping[str, str],
+             aggregate: Callable[[str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Running aggregates by group for groups of any size.
+
+    Rows are sorted by range, so a very large group spans several partitions; values are aggregated
+    within each, and a table with one row per group and partition carries them on. Key columns may be
+    NULL. Give an ``order`` that leaves ties only where it does not matter which row comes first.
     """
     from stocktally.session import materialize
 
     placed = materialize(df.repartitionByRange(*keys, *order).withColumn("__part", F.spark_partition_id()), "ordered")
-    here = Window.partitionBy("__part", *keys)
-    summed = placed.select("*", *[F.sum(column).over(here.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-                                  .alias(name) for name, column in totals.items()])
-    parts = placed.groupBy("__part", *keys).agg(*[F.sum(column).alias(f"__{name}") for name, column in totals.items()])
+    here = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = placed.select("*", *[aggregate(column).over(here).alias(name) for name, column in columns.items()])
+    parts = placed.groupBy("__part", *keys).agg(*[aggregate(column).alias(f"__{name}") for name, column in columns.items()])
     # A group has at most one row per partition here.
     group = Window.partitionBy(*keys)
     before = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select(F.col("__part").alias("__p"), *[F.col(key).alias(f"__key_{key}") for key in keys],
-                           *[F.coalesce(F.sum(f"__{name}").over(before), F.lit(0)).alias(f"__before_{name}") for name in totals],
-                           *[F.sum(f"__{name}").over(group).alias(f"{name}_all") for name in totals])
+                           *[aggregate(f"__{name}").over(before).alias(f"__before_{name}") for name in columns],
+                           *[aggregate(f"__{name}").over(group).alias(f"{name}_all") for name in columns])
     same = F.col("__part") == F.col("__p")
     for key in keys:
         same &= F.col(key).eqNullSafe(F.col(f"__key_{key}"))
-    joined = summed.join(carried, same)
-    return joined.select(*df.columns, *[(F.col(name) + F.col(f"__before_{name}")).alias(name) for name in totals],
-                         *[f"{name}_all" for name in totals])
+    return within.join(carried, same).select(
+        *df.columns, *[combine(F.col(name), F.col(f"__before_{name}")).alias(name) for name in columns],
+        *[f"{name}_all" for name in columns])
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:

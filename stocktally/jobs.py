@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktally.operators import checks, integrity, price_history, pricing, scope
+from stocktally.operators import checks, integrity, owners, price_history, pricing, scope
 from stocktally.params import AuditParams
 from stocktally.plans import history, nightly, report, snapshot, upsert
 from stocktally.session import run_dir
@@ -231,6 +231,11 @@ def learned_price_outlier_score(spark: SparkSession, location: str) -> DataFrame
     return pricing.learned_price_outlier_score(read_ledger(spark, location), DEFAULT_PARAMS)
 
 
+def dangling_reservation_owners(spark: SparkSession, location: str) -> DataFrame:
+    """The open order line that each dangling reservation most likely belongs to."""
+    return owners.dangling_reservation_owners(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
 # What wrong prices did over time.
 
 def explain_price_findings(spark: SparkSession, location: str) -> DataFrame:
@@ -350,6 +355,16 @@ def stream_issue_price_check(spark: SparkSession, location: str, output: str | N
     return streams.issue_price_result(spark, sink)
 
 
+def stream_issue_price_check_bounded(spark: SparkSession, location: str, output: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mispriced postings of the allocation feed, which repeats rows, with ids remembered for 48 hours."""
+    output = output or run_dir(spark, "stream-feed")
+    feed = table_stream(spark, location, "allocation_feed", max_files_per_trigger)
+    streams.start_issue_price_check_of_feed(read_ledger(spark, location), DEFAULT_PARAMS, feed, f"{output}/sink",
+                                            f"{output}/seen", f"{output}/checkpoint").awaitTermination()
+    return streams.issue_price_result(spark, f"{output}/sink")
+
+
 def stream_dangling_reservations(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Dangling reservations flagged as allocation rows arrive."""
     sink, checkpoint = _stream_dirs(spark, "stream-dangling", output)

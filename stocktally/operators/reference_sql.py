@@ -126,6 +126,7 @@ def render(name: str, params: AuditParams | None = None) -> str:
         "ledger_snapshot_ingest": lambda: _text("ledger_snapshot_counts"),
         "allocations_upsert": lambda: _text("merged_allocations"),
         "stream_issue_price_check": lambda: _issue_price(params, False),
+        "stream_issue_price_check_bounded": lambda: _issue_price(params, False).replace("FROM allocations", "FROM allocation_feed"),
         "stream_dangling_reservations": lambda: _text("audit_dangling_reservations"),
         "stream_backdated_postings": lambda: _fill("backdated_postings", lag_days=LAG_DAYS),
         "stream_daily_posting_counts": lambda: _fill("daily_posting_counts", lag_days=LAG_DAYS),
@@ -134,6 +135,7 @@ def render(name: str, params: AuditParams | None = None) -> str:
         "tested_postings": lambda: _text("tested_postings"),
         "audit_stock_value": lambda: _fill("audit_stock_value", min_delivery_id=params.min_delivery_id),
         "postings_dated_before_line": lambda: _text("postings_dated_before_line"),
+        "dangling_reservation_owners": lambda: _text("dangling_reservation_owners"),
         "explain_price_findings": lambda: _text("explain_price_findings"),
         "stock_value_distortion": lambda: _text("stock_value_distortion"),
         "lot_price_break": lambda: _fill("lot_price_break", tested_postings=_text("tested_postings")),
@@ -162,6 +164,7 @@ LEDGER_QUERIES = (
     "top_deliveries_by_price_deviation", "findings_count_by_check", "findings_by_product",
     "top_products_by_findings", "audit_stock_value", "postings_dated_before_line",
     "explain_price_findings", "stock_value_distortion", "lot_price_break", "lookback_coverage", "month_end_stock",
+    "dangling_reservation_owners",
 )
 
 RUN_QUERIES = (
@@ -172,6 +175,7 @@ RUN_QUERIES = (
 STREAM_QUERIES = (
     "stream_issue_price_check", "stream_dangling_reservations", "stream_backdated_postings",
     "stream_daily_posting_counts", "stream_line_totals", "stream_missing_allocations",
+    "stream_issue_price_check_bounded",
 )
 
 ALL_QUERIES = CHECK_QUERIES + LEDGER_QUERIES + RUN_QUERIES + STREAM_QUERIES

@@ -52,10 +52,10 @@ def rename_columns(df: DataFrame, column_map: Mapping[str, str] | None) -> DataF
     return df.select([F.col(c).alias(column_map.get(c, c)) for c in df.columns])
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, *, source_table: str | None = None,
+def open_jdbc_table(spark: SparkSession, url: str, table: str, *, source_table: str | None = None,
                     column_map: Mapping[str, str] | None = None, num_partitions: int = 1,
                     query_timeout: int = 60, properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Read one ledger table over JDBC and conform it to its declared schema.
+    """One ledger table over JDBC under the ledger's column names, in the types the database gives.
 
     ``column_map`` maps source column names to ours. With ``num_partitions`` > 1
     the read is split into key ranges between the key's minimum and maximum.
@@ -72,7 +72,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, source_table:
                                   num_partitions=num_partitions, query_timeout=query_timeout,
                                   properties=properties))
           .load())
-    return conform(rename_columns(df, column_map), table)
+    return rename_columns(df, column_map)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, **options) -> DataFrame:
+    """One ledger table over JDBC, conformed to its declared schema; ``options`` as for ``open_jdbc_table``."""
+    return conform(open_jdbc_table(spark, url, table, **options), table)
 
 
 def jdbc_ledger(spark: SparkSession, url: str, *, source_tables: Mapping[str, str] | None = None,

@@ -15,6 +15,8 @@ store.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ from stocktally.operators.integrity import backdated_rows
 from stocktally.params import AuditParams
 from stocktally.sources.ledger import Ledger
 from stocktally.streaming.io import (
-    append_new, previous_version, read_batches, read_latest, read_version, table_stream, write_version,
+    append_new, previous_version, read_batches, read_latest, read_version, remember_ids, table_stream, write_version,
 )
 
 ISSUE_PRICE_SCHEMA = ("allocation_id bigint, doc_code string, delivery_id bigint, delivery_code string, "
@@ -74,6 +76,26 @@ def start_issue_price_check(ledger: Ledger, params: AuditParams, stream: DataFra
     return _start(candidates, "issue_price_check", checkpoint, handle, trigger=trigger)
 
 
+def start_issue_price_check_of_feed(ledger: Ledger, params: AuditParams, feed: DataFrame, sink: str, seen: str,
+                                    checkpoint: str, delay: dt.timedelta = dt.timedelta(hours=48),
+                                    trigger: dict | None = None) -> StreamingQuery:
+    """The price check over a feed that sends rows again, remembering posting ids for ``delay`` only.
+
+    Copies normally come within the delay, measured by ``entered_at``; they are dropped before
+    anything is looked up. A copy that comes later is judged again, but the sink holds each posting
+    once, so it is not stored twice. No row is ever dropped for being late, as a watermark would do.
+    """
+    booked = feed.where(F.col("kind") == params.posting_kind)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        fresh = remember_ids(batch, seen, batch_id, delay, "allocation_id", "entered_at")
+        append_new(checks.issue_price(ledger.replace(allocations=fresh), params, scoped=False), sink, batch_id)
+        batch.unpersist()
+
+    return _start(booked, "issue_price_check_of_feed", checkpoint, handle, trigger=trigger)
+
+
 def start_dangling_reservations(ledger: Ledger, params: AuditParams, stream: DataFrame, sink: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Flag reservations whose order line does not exist, as they arrive.

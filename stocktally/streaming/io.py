@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocktally.functions.folders import read_part, read_parts, stored_parts, write_part
+from stocktally.functions.folders import part_names, read_part, read_parts, stored_parts, write_part
 from stocktally.schema import TABLE_SCHEMAS
 from stocktally.sources.ledger import conform
 
+MICROS_IN_HOUR = 3_600_000_000
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -55,6 +60,33 @@ def append_new(found: DataFrame, path: str, batch_id: int, key: str = "allocatio
     write_batch(fresh, path, batch_id)
 
 
+def remember_ids(batch: DataFrame, path: str, batch_id: int, delay: dt.timedelta, key: str, time: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` no earlier batch brought within ``delay`` of the newest ``time`` seen.
+
+    Keys are kept by the hour of their ``time`` in ``<path>/hour=<h>/batch=<id>``, and only the hours
+    within the delay are ever read: what is older is forgotten. A replayed batch
+    ignores and replaces what it stored before.
+    """
+    spark, micros = batch.sparkSession, int(delay.total_seconds() * 1_000_000)
+    at = F.unix_micros(time)
+    newest = batch.agg(F.max(at)).first()[0]
+    if newest is None:
+        return batch
+    hours = [int(hour) for hour in part_names(spark, path, "hour")]
+    # What earlier batches brought decides as well when the batch itself comes late.
+    least = max([newest, *[hour * MICROS_IN_HOUR for hour in hours]]) - micros
+    recent = [f"{path}/hour={hour}" for hour in hours if (hour + 1) * MICROS_IN_HOUR > least]
+    fresh = batch
+    if recent:
+        known = (spark.read.schema(f"{key} bigint, at bigint, hour bigint, batch bigint").option("basePath", path)
+                 .parquet(*recent).where((F.col("batch") < batch_id) & (F.col("at") > least)))
+        fresh = batch.join(known.select(key), key, "left_anti")
+    (batch.select(key, at.alias("at")).where(F.col("at") > least).distinct()
+     .withColumn("hour", F.expr(f"at div {MICROS_IN_HOUR}")).withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(path))
+    return fresh
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows stored by ``write_batch`` (empty with ``schema`` if nothing was written)."""
     return read_parts(spark, path, "batch", stored_parts(spark, path, "batch"), schema, "long").drop("batch")

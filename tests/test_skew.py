@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stocktally.functions.frames import frequent_keys, join_apart
+from stocktally.functions.frames import frequent_keys, join_apart, running_largest, running_totals
 from stocktally.operators import checks, pricing
 from stocktally.params import AuditParams
 from stocktally.schema import LEDGER_SCHEMAS
@@ -112,3 +112,21 @@ def test_line_sums_combine_before_the_shuffle_by_line(spark):
     # before the (small) shuffle by line.
     assert "partial_sum" in plan
     assert plan.index("hashpartitioning(owner_id") < plan.index("partial_sum")
+
+def test_running_values_of_a_hot_group_span_partitions(spark):
+    # Made-up rows: one group holds 9 in 10 of them, one group is NULL.
+    rows = [(None if i % 50 == 0 else i if i % 10 == 0 else 1, (i * 7919) % 1000, i % 5) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k long, at long, v long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sums = [tuple(r) for r in running_totals(df, ["k"], ["at"], {"run": "v"}).collect()]
+        highs = [tuple(r) for r in running_largest(df, ["k"], ["at"], {"high": "v"}).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def expected(function):
+        return {(k, at, v, function(w for g, a, w in rows if g == k and a <= at), function(w for g, _, w in rows if g == k))
+                for k, at, v in rows}
+
+    assert len(sums) == len(highs) == 1000
+    assert set(sums) == expected(sum) and set(highs) == expected(max)

@@ -8,15 +8,15 @@ from stocktally.sources.jdbc import jdbc_options
 
 
 def test_jdbc_read_is_sliced_by_key_range():
-    options = jdbc_options("jdbc:example://db/erp", "mz", key="id", bounds=(1, 1_000_000), num_partitions=16,
+    options = jdbc_options("jdbc:example://db/erp", "lines", key="id", bounds=(1, 1_000_000), num_partitions=16,
                            query_timeout=60)
     assert options["partitionColumn"] == "id"
     assert (options["lowerBound"], options["upperBound"], options["numPartitions"]) == ("1", "1000000", "16")
-    assert options["queryTimeout"] == "60" and options["dbtable"] == "mz"
+    assert options["queryTimeout"] == "60" and options["dbtable"] == "lines"
 
 
 def test_jdbc_read_without_bounds_is_one_query():
-    options = jdbc_options("jdbc:example://db/erp", "tw", key="id", bounds=None, num_partitions=16)
+    options = jdbc_options("jdbc:example://db/erp", "goods", key="id", bounds=None, num_partitions=16)
     assert "partitionColumn" not in options
 
 
@@ -41,7 +41,7 @@ def test_source_columns_are_renamed_then_conformed(spark):
     from tests.conftest import data_dir
 
     # The same table as an ERP would name its columns (made-up source names).
-    theirs = {"doc_id": "id", "doc_code": "kod", "doc_date": "data", "subkind": "subtypi"}
+    theirs = {"doc_id": "number", "doc_code": "label", "doc_date": "written_on", "subkind": "type_code"}
     source = spark.read.parquet(f"{data_dir('sf0.001')}/stock_docs.parquet").select(
         *[F.col(ours).alias(src) for ours, src in theirs.items()], F.lit(1).alias("extra"))
     docs = conform(rename_columns(source, {src: ours for ours, src in theirs.items()}), "stock_docs")

@@ -6,6 +6,7 @@ its checkpoint after the second, and finally replays its last batch. The end
 result must equal the batch version of the check.
 """
 
+import datetime as dt
 import os
 
 import pytest
@@ -18,7 +19,7 @@ from stocktally.plans import upsert
 from stocktally.session import run_dir
 from stocktally.sources.ledger import read_ledger
 from stocktally.streaming import checks as streams
-from stocktally.streaming.io import table_stream
+from stocktally.streaming.io import remember_ids, table_stream
 
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
@@ -91,6 +92,53 @@ def test_stream_restart_and_replay_match_batch(spark, waves, case):
     assert_same_rows(result(spark, sink), [tuple(r) for r in expected.collect()])
 
 
+def test_feed_is_judged_once_however_late_a_copy_comes(spark):
+    source, location = data_dir("sf0.01"), run_dir(spark, "feed-source")
+    feed = spark.read.parquet(f"{source}/allocation_feed.parquet").withColumn("__at", F.monotonically_increasing_id())
+    total = feed.count()
+    ledger, out = read_ledger(spark, source), run_dir(spark, "stream-feed")
+
+    def run():
+        stream = table_stream(spark, location, "allocation_feed", max_files_per_trigger=1)
+        streams.start_issue_price_check_of_feed(ledger, PARAMS, stream, f"{out}/sink", f"{out}/seen",
+                                                f"{out}/checkpoint").awaitTermination()
+
+    def send(rows):
+        rows.drop("__at").coalesce(1).write.mode("append").parquet(f"{location}/allocation_feed.parquet")
+
+    parts = [feed.where((F.col("__at") * 4 / total).cast("int") == part) for part in range(4)]
+    send(parts[0])
+    run()
+    send(parts[2])
+    run()
+    _replay_last_batch(f"{out}/checkpoint")
+    run()
+    send(parts[1])  # weeks late
+    send(parts[3].unionByName(parts[0]))  # copies that come months after their originals
+    run()
+    expected = checks.issue_price(ledger.replace(allocations=feed.drop("__at")), PARAMS, scoped=False)
+    assert_same_rows(streams.issue_price_result(spark, f"{out}/sink"), [tuple(r) for r in expected.collect()])
+    assert expected.count() > 0
+
+
+def test_ids_are_forgotten_after_the_delay(spark):
+    # Made-up rows: id 1 comes again within two days, id 2 after five.
+    def batch(*rows):
+        return spark.createDataFrame([(i, dt.datetime(2024, 10, day, 12)) for i, day in rows], "id long, at timestamp")
+
+    path = run_dir(spark, "seen")
+
+    def fresh(number, *rows):
+        left = remember_ids(batch(*rows), path, number, dt.timedelta(hours=48), "id", "at")
+        return sorted(row.id for row in left.collect())
+
+    assert fresh(0, (1, 1), (2, 1)) == [1, 2]
+    assert fresh(1, (1, 1), (3, 2)) == [3]
+    assert fresh(1, (1, 1), (3, 2)) == [3]  # replayed
+    assert fresh(2, (4, 6), (2, 1)) == [2, 4]
+    assert fresh(3, (2, 1), (4, 6)) == [2]
+
+
 def test_daily_counts_match_reference_after_restart(spark, waves):
     location, add = waves
     add(0)
