@@ -67,17 +67,17 @@ def _distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
             .groupBy("vector").agg(F.min("id").alias("point"), F.array_sort(F.collect_list("id")).alias("ids")))
 
 
-def _closest(queries: np.ndarray, points: np.ndarray, allowed: np.ndarray | None, k: int) -> Iterator[tuple]:
-    """For each query (position, indexes of its k nearest points, exact distances)."""
-    rough = (queries ** 2).sum(1)[:, None] + (points ** 2).sum(1)[None] - 2 * queries @ points.T
-    if allowed is not None:
-        rough[~allowed] = np.inf
-    some = min(2 * k, len(points))
-    nearest = np.argpartition(rough, some - 1, axis=1)[:, :some]
-    for i, found in enumerate(nearest):
-        found = found[np.isfinite(rough[i, found])]
+def _closest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int) -> Iterator[tuple]:
+    """For each query (position, indexes of its k nearest points, exact distances), ties to smaller ids."""
+    lengths = (queries ** 2).sum(1)[:, None] + (points ** 2).sum(1)[None]
+    rough = np.where(allowed, lengths - 2 * queries @ points.T, np.inf)
+    kth = np.partition(rough, min(k, len(points)) - 1, axis=1)[:, min(k, len(points)) - 1]
+    # Every point that rounding could place among the k nearest, however many are equally near.
+    close = np.isfinite(rough) & (rough <= kth[:, None] + 1e-12 * lengths)
+    for i, row in enumerate(close):
+        found = np.flatnonzero(row)
         exact = np.sqrt(((points[found] - queries[i]) ** 2).sum(1))
-        order = np.argsort(exact, kind="stable")[:k]
+        order = np.lexsort((ids[found], exact))[:k]
         yield i, found[order], exact[order]
 
 
@@ -114,7 +114,7 @@ def _window(points: DataFrame, asked: DataFrame, positions: DataFrame, k: int, r
         for batch in batches:
             ids = batch.column(0).to_numpy()
             rows = [(int(names[i]), int(ids[j]), float(d)) for i, found, exact in _closest(
-                vectors, _matrix(batch.column(1)), names[:, None] != ids[None], k) for j, d in zip(found, exact)]
+                vectors, _matrix(batch.column(1)), ids, names[:, None] != ids[None], k) for j, d in zip(found, exact)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)] if rows else
                                              [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())],
                                              ["query", "point", "score"])
@@ -197,7 +197,7 @@ def _search(points: DataFrame, asked: DataFrame, positions: DataFrame, window: i
                            & (some["curve"].to_numpy()[:, None] == near["curve"].to_numpy()[None])
                            & (some["point"].to_numpy()[:, None] != ids[None]))
                 names = some["point"].to_numpy()
-                for i, nearest, exact in _closest(np.stack(some["vector"]).astype(np.float64), vectors, allowed, k):
+                for i, nearest, exact in _closest(np.stack(some["vector"]).astype(np.float64), vectors, ids, allowed, k):
                     found.append(pd.DataFrame({"query": names[i], "point": ids[nearest], "score": exact}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "point": [], "score": []})
 

@@ -40,15 +40,15 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
               .filter(F.col("documents") >= min_documents).drop("documents"))
     dropped = (lines.join(shared, ["h1", "h2"])
                .filter(~F.col("id").eqNullSafe(F.col("keeper")))
-               .groupBy("id", "row").agg(F.collect_set("at").alias("__drop")))
+               .groupBy(F.col("id").alias("__id"), F.col("row").alias("__text")).agg(F.collect_set("at").alias("__drop")))
     return _without(docs.drop("n_lines", "n_dropped"), dropped, body, text, identity)
 
 
 def _without(docs: DataFrame, dropped: DataFrame, body: Column, text: str, identity: str) -> DataFrame:
     # Only the documents that lose lines need the join; it keys on the id and the text's hash.
     joined = (docs.withColumn("__row", F.xxhash64(body))
-              .join(dropped, F.col(identity).eqNullSafe(F.col("id")) & (F.col("__row") == F.col("row")), "left")
-              .drop("id", "row", "__row"))
+              .join(dropped, F.col(identity).eqNullSafe(F.col("__id")) & (F.col("__row") == F.col("__text")), "left")
+              .drop("__id", "__text", "__row"))
     lines = F.split(body, "\n")
     positions = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__drop"))
     kept = F.array_join(F.transform(positions, lambda at: F.col("__lines")[at]), "\n")

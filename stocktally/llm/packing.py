@@ -35,13 +35,16 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     Byte-level BPE files are run by tiktoken, which gives the same ids several times
     faster; any other kind by the tokenizers library.
     """
-    described = json.loads(tokenizer_json)
+    from tokenizers import Tokenizer
+
+    described, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+
+    def whole(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     special = {token["content"]: token["id"] for token in described["added_tokens"]}
     if (described["pre_tokenizer"] or {}).get("type") != "ByteLevel" or described["normalizer"]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return whole
     import tiktoken
 
     # The file writes visible bytes as themselves and the others as characters from 256 on.
@@ -51,7 +54,14 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     ranks = {bytes(byte_of[char] for char in token): rank
              for token, rank in described["model"]["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    def encode(text: str) -> bytes:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # its pattern gives up on very long runs of white space
+            return whole(text)
+
+    return encode
 
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, text: str = "text",

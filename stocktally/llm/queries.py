@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     write_archives(_table(spark, location, "pages").select("page_id", "url", "html"), path)
 
     def page(record_id: str):
-        return F.regexp_extract(record_id, "([0-9-]+)$", 1).cast("long")
+        return F.regexp_extract(record_id, "([0-9-]+)$", 1).try_cast("long")  # a page without an id has none
 
     return read_archives(spark, path).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                                              "record_type", page("refers_to").alias("refers_to"), "verified")

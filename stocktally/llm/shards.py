@@ -94,22 +94,22 @@ def shard_documents(docs: DataFrame, n_shards: int, content: str = "text", ident
     targets = [total * i / count for i in range(1, count)]
     splitters = _splitters(keys, targets, tolerance * total / n_shards / 2) if total else []
     ranges = spark.createDataFrame(_block_ranges(splitters),
-                                   "prefix long, low long, high long, block long")
+                                   "__range long, __low long, __high long, __block long")
     ranges = sized_broadcast(ranges, (1 << PREFIX_BITS) + 2_000_000)
 
     def place(rows: DataFrame, by: Column) -> DataFrame:
         return (rows.withColumn("__key", by).withColumn("__prefix", F.shiftright("__key", KEY_BITS - PREFIX_BITS))
-                .join(ranges, (F.col("__prefix") == F.col("prefix")) & F.col("__key").between(F.col("low"), F.col("high")))
-                .drop("__prefix", "prefix", "low", "high"))
+                .join(ranges, (F.col("__prefix") == F.col("__range")) & F.col("__key").between(F.col("__low"), F.col("__high")))
+                .drop("__prefix", "__range", "__low", "__high"))
 
-    rows_before = (place(keys, F.col("key")).groupBy("block").agg(F.count("*").alias("rows"))
-                   .withColumn("shard", F.floor(F.col("block") / blocks).cast("int"))
+    rows_before = (place(keys, F.col("key")).groupBy("__block").agg(F.count("*").alias("rows"))
+                   .withColumn("shard", F.floor(F.col("__block") / blocks).cast("int"))
                    .withColumn("before", F.coalesce(F.sum("rows").over(
-                       Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
+                       Window.partitionBy("shard").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0)))
-                   .select("block", "shard", "before"))
-    moved = place(docs.drop("size", "shard", "slot", "block").withColumn("size", size), key)
-    in_block = F.row_number().over(Window.partitionBy("block").orderBy("__key", identity))
-    return (moved.withColumn("__row", in_block).join(sized_broadcast(rows_before, 2_000_000), "block")
-            .withColumn("slot", F.col("before") + F.col("__row") - 1)
-            .drop("__key", "__row", "before", "block"))
+                   .select("__block", "shard", F.col("before").alias("__before")))
+    moved = place(docs.drop("size", "shard", "slot").withColumn("size", size), key)
+    in_block = F.row_number().over(Window.partitionBy("__block").orderBy("__key", identity))
+    return (moved.withColumn("__row", in_block).join(sized_broadcast(rows_before, 2_000_000), "__block")
+            .withColumn("slot", F.col("__before") + F.col("__row") - 1)
+            .drop("__key", "__row", "__before", "__block"))
