@@ -39,9 +39,13 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def frequent_keys(df: DataFrame, key: str, most: int = 1_000) -> list:
-    """The ``most`` most frequent values of ``key``; any other value has fewer than one row in ``most``."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+def frequent_keys(df: DataFrame, key: str, most: int = 1_000, min_rows: int = 1_000_000) -> list:
+    """The values of ``key`` with at least ``min_rows`` rows, which one task should not hold; at most ``most`` of them.
+
+    Any other value has fewer rows than that, or than one row in ``most``.
+    """
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+              .where(F.col("__rows") >= min_rows))
     return [row[0] for row in counts.orderBy(F.col("__rows").desc(), key).limit(most).collect()]
 
 
@@ -53,6 +57,8 @@ def join_apart(df: DataFrame, dim: DataFrame, key: str, keys: list) -> DataFrame
     execution cannot split a hot key when the result is grouped by the same key;
     here the grouping combines the hot key's rows where they are read.
     """
+    if not keys:
+        return df.join(dim, key)
     listed = F.col(key).isin(keys)
     apart = df.where(listed).join(F.broadcast(dim.where(listed)), key)
     return df.where(~listed).join(dim.where(~listed), key).unionByName(apart)

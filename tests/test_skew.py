@@ -83,7 +83,7 @@ def test_summaries_by_lot_combine_a_hot_lot_where_it_is_read(spark, monkeypatch,
     with monkeypatch.context() as patched:
         patched.setattr(pricing, "join_apart", lambda df, dim, key, keys: df.join(dim, key))
         expected = sorted(tuple(r) for r in summary(ledger, PARAMS).collect())
-    monkeypatch.setattr(pricing, "frequent_keys", lambda df, key: frequent_keys(df, key, 3))
+    monkeypatch.setattr(pricing, "frequent_keys", lambda df, key: frequent_keys(df, key, 3, min_rows=100))
     for key, value in SKEW_SETTINGS.items():
         spark.conf.set(key, value)
     try:
@@ -99,7 +99,8 @@ def test_frequent_keys_are_joined_apart(spark):
     # Made-up rows: key 1 holds half of them, one key has no partner, one is NULL.
     df = spark.createDataFrame([(1, i) for i in range(6)] + [(2, 6), (2, 7), (3, 8), (4, 9), (None, 10)], "k long, v long")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
-    assert frequent_keys(df, "k", 2) == [1, 2]
+    assert frequent_keys(df, "k", 2, min_rows=1) == [1, 2]
+    assert frequent_keys(df, "k", min_rows=3) == [1] and frequent_keys(df, "k") == []
     expected = sorted(tuple(r) for r in df.join(dim, "k").collect())
     for keys in ([], [1], [1, 2, 3, 4]):
         assert sorted(tuple(r) for r in join_apart(df, dim, "k", keys).collect()) == expected
