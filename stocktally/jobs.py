@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktally.operators import checks, integrity, owners, price_history, pricing, scope
+from stocktally.operators import checks, circumstances, integrity, owners, price_history, pricing, scope
 from stocktally.params import AuditParams
 from stocktally.plans import history, nightly, report, snapshot, upsert
 from stocktally.session import run_dir
@@ -238,6 +238,11 @@ def dangling_reservation_owners(spark: SparkSession, location: str) -> DataFrame
 
 # What wrong prices did over time.
 
+def error_circumstances(spark: SparkSession, location: str) -> DataFrame:
+    """Circumstances, alone and up to three together, with their share of wrongly priced postings."""
+    return circumstances.error_circumstances(read_ledger(spark, location), DEFAULT_PARAMS)
+
+
 def explain_price_findings(spark: SparkSession, location: str) -> DataFrame:
     """Price findings of the whole history, told apart by whether a later correction explains them."""
     return price_history.explain_price_findings(read_ledger(spark, location), DEFAULT_PARAMS)

@@ -58,17 +58,19 @@ def with_owner_line(df: DataFrame, ledger: Ledger, owner: str, *, doc_code: str,
                   {doc_code: "doc_code"}).drop("__owner_doc")
 
 
+def untouched_lot(params: AuditParams) -> Column:
+    """True for a lot whose size equals both the received and the on-hand quantity at three places."""
+    return (rounded_equal(F.col("qty"), F.col("qty_received"), params.qty_scale)
+            & rounded_equal(F.col("qty"), F.col("qty_on_hand"), params.qty_scale))
+
+
 def delivery_value(ledger: Ledger, params: AuditParams) -> DataFrame:
     """Untouched lots whose current value differs from their initial value at two places.
 
-    A lot is untouched when its size equals both the received and the on-hand
-    quantity at three places. There is no date scope; lots at or below the id
-    floor are skipped.
+    There is no date scope; lots at or below the id floor are skipped.
     """
     lots = id_floor(ledger.deliveries, "delivery_id", params.min_delivery_id)
-    untouched = (rounded_equal(F.col("qty"), F.col("qty_received"), params.qty_scale)
-                 & rounded_equal(F.col("qty"), F.col("qty_on_hand"), params.qty_scale))
-    drifted = rounded_mismatch(lots, "initial_value", "current_value", params.money_scale, given=untouched)
+    drifted = rounded_mismatch(lots, "initial_value", "current_value", params.money_scale, given=untouched_lot(params))
     labelled = with_product_code(drifted, ledger)
     # The warehouse dictionary is broadcast once its size is checked; a larger one is shuffled.
     houses = sized_broadcast(ledger.warehouses, WAREHOUSE_BROADCAST_ROWS)

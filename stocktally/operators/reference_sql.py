@@ -138,6 +138,7 @@ def render(name: str, params: AuditParams | None = None) -> str:
         "dangling_reservation_owners": lambda: _text("dangling_reservation_owners"),
         "explain_price_findings": lambda: _text("explain_price_findings"),
         "stock_value_distortion": lambda: _text("stock_value_distortion"),
+        "error_circumstances": lambda: _fill("error_circumstances", lag_days=LAG_DAYS),
         "lot_price_break": lambda: _fill("lot_price_break", tested_postings=_text("tested_postings")),
         "lookback_coverage": lambda: _text("lookback_coverage"),
         "month_end_stock": lambda: _fill("month_end_stock", first=REPORT_YEAR[0], last=REPORT_YEAR[1]),
@@ -164,7 +165,7 @@ LEDGER_QUERIES = (
     "top_deliveries_by_price_deviation", "findings_count_by_check", "findings_by_product",
     "top_products_by_findings", "audit_stock_value", "postings_dated_before_line",
     "explain_price_findings", "stock_value_distortion", "lot_price_break", "lookback_coverage", "month_end_stock",
-    "dangling_reservation_owners",
+    "dangling_reservation_owners", "error_circumstances",
 )
 
 RUN_QUERIES = (
