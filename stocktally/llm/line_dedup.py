@@ -38,6 +38,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
     holders = lines.groupBy("h1", "h2", "id", "row").agg(F.min("at").alias("at"))
     shared = (holders.groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
               .filter(F.col("documents") >= min_documents).drop("documents"))
+    # Stored, so that both sides of the join have a shuffle of their own and Spark can split a very common line.
+    shared = materialize(shared, "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"])
                .filter(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("id").alias("__id"), F.col("row").alias("__text")).agg(F.collect_set("at").alias("__drop")))
