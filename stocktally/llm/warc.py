@@ -22,8 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktally.session import materialize
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_STEP = 1 << 16
+RECORDS_IN_ARCHIVE = 10_000  # a reader takes an archive into memory whole, so none may grow with the table
 GZIP = 31  # zlib's window setting for a gzip member
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload binary, "
                  "payload_bytes long, payload_digest string, verified boolean")
@@ -110,7 +113,7 @@ def read_records(archive: bytes) -> Iterator[tuple]:
 
 def write_archives(pages: DataFrame, path: str, payload: str = "html", uri: str = "url", identity: str = "page_id",
                    min_revisit_bytes: int = 1000, date: str | None = None) -> None:
-    """Write one record per row of ``pages`` under ``path``, a new folder; one archive per partition.
+    """Write one record per row of ``pages`` under ``path``, a new folder of archives with up to RECORDS_IN_ARCHIVE records.
 
     Of rows with equal payloads of at least ``min_revisit_bytes``, the one with the
     largest id is a response with the payload and the others are revisits that
@@ -127,6 +130,8 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", uri: str
               .filter(F.octet_length("payload") >= min_revisit_bytes)
               .groupBy(F.sha1("payload").alias("digest")).agg(F.max("id").alias("original"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
+    # Stored, so that the pages are shuffled on their own and Spark can split a payload that very many share.
+    copies = materialize(copies, "repeated-payloads")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +146,7 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", uri: str
     # A gzip member ends with its size; below 16 MiB the last byte is zero, which the writer's line end supplies.
     (rows.join(copies, "digest", "left").select("id", "uri", "payload", "digest", "original")
      .mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\0").text(path))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_IN_ARCHIVE).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
