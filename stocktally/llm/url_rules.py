@@ -106,6 +106,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", min_sup
             .withColumn("token", F.explode("__tokens")).join(index, "token")
             .groupBy("__tokens", "rule_id", "n_tokens").agg(F.count("*").alias("n")).filter("n = n_tokens")
             .select("__tokens").distinct().withColumn("__hit", F.lit(True)))
+    # Stored, so that the URLs are shuffled on their own and Spark can split a token set that very many share.
+    hits = materialize(hits, "blocked-token-sets")
     return (judged.join(hits, "__tokens", "left")
             .withColumn("rule", F.col("__listed.rule"))
             .withColumn("verdict", F.coalesce(F.col("__listed.verdict"),
