@@ -19,15 +19,16 @@ from stocktally.session import materialize
 
 KEY_BITS = 63
 ROUND_BITS = 12
+ROUND_ROWS = 1 << 20  # what a round may bring to the driver, unless there are more boundaries than that
 PREFIX_BITS = 12
 
 
 def _splitters(keys: DataFrame, targets: list[float], tolerance: float) -> list[int]:
     """For each target (ascending) the key with a byte count below it nearest to the target.
 
-    ``keys`` has columns key and size. A round counts the bytes of 2**ROUND_BITS
-    equal key ranges inside each range that still holds an unplaced target, so a
-    round returns at most that many rows for each boundary.
+    ``keys`` has columns key and size. A round counts the bytes of up to 2**ROUND_BITS
+    equal key ranges inside each range that still holds an unplaced target; of fewer where
+    there are many such ranges, so that a round returns at most ROUND_ROWS rows.
     """
     spark = keys.sparkSession
     placed: dict[int, int] = {}
@@ -35,7 +36,7 @@ def _splitters(keys: DataFrame, targets: list[float], tolerance: float) -> list[
     open_ranges: dict[int, tuple[int, list[int]]] = {0: (0, list(range(len(targets))))}
     bits = KEY_BITS
     while open_ranges:
-        width = min(ROUND_BITS, bits)
+        width = min(ROUND_BITS, bits, max(1, (ROUND_ROWS // len(open_ranges)).bit_length() - 1))
         wanted = F.broadcast(spark.createDataFrame([(p,) for p in open_ranges], "prefix long"))  # one row a boundary
         counts = (keys.withColumn("prefix", F.shiftright("key", bits) if bits < KEY_BITS else F.lit(0).cast("long"))
                   .join(wanted, "prefix")
