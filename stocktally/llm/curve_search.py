@@ -23,7 +23,7 @@ from stocktally.functions.frames import number_rows
 from stocktally.session import materialize
 
 PROJECTED, BITS = 8, 7  # dimensions and bits of each: a key of 56 bits
-BLOCK_ROWS = 4096
+BLOCK_ROWS, MOST_BLOCK_ROWS = 4096, 1 << 16
 QUERIES_IN_TASK = 20_000
 
 
@@ -173,7 +173,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
 def _search(points: DataFrame, asked: DataFrame, positions: DataFrame, window: int, k: int, n_points: int,
             n_asked: int) -> DataFrame:
     """(query, point, score): the k nearest distinct vectors found in the windows of all orders."""
-    block_rows = max(BLOCK_ROWS, window // 2)
+    # Wide windows get larger blocks, so that a query reaches few of them, up to what a task can hold.
+    block_rows = min(max(BLOCK_ROWS, window // 2), MOST_BLOCK_ROWS)
     # So many queries reach a block that they are dealt to several tasks, each with the block's points.
     parts = -(-n_asked * (2 * window + block_rows) // (n_points * QUERIES_IN_TASK))
     placed = positions.select("curve", "point", F.col("position").cast("long").alias("position")).join(
