@@ -1,13 +1,7 @@
 """A persistent allocations table kept current by merging extract batches on ``allocation_id``.
 
-The table is split into hash buckets of the id, and every bucket is stored in
-versions. Merging a batch rewrites only the buckets the batch touches, as a new
-version named after the batch, then records those versions in a manifest entry
-for the batch. Readers take, per bucket, the newest version the manifest
-lists, so a merge stopped midway is invisible and the old versions stay intact.
-Replaying a batch rewrites the same versions with the same rows: the table is
-unchanged. Driven by a stream with a checkpoint, a restart resumes after the
-last merged batch.
+See ``keyed_table`` for how it is stored. Driven by a stream with a checkpoint, a restart resumes after
+the last merged batch, and a replayed batch leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -16,68 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktally.functions.folders import folder_exists
+from stocktally.functions.keyed_table import SPAN, merge_rows, read_rows
 from stocktally.schema import LEDGER_SCHEMAS
-from stocktally.session import materialize
 from stocktally.sources.ledger import conform
 
 ALLOCATION_COLUMNS = [f.name for f in LEDGER_SCHEMAS["allocations"].fields]
-MANIFEST_SCHEMA = "bucket int, version bigint"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("allocation_id")), F.lit(buckets)).cast("int")
+def merge_batch(batch: DataFrame, path: str, batch_id: int, span: int = SPAN) -> list[int]:
+    """Merge one extract batch into the table at ``path``: new ids are added, known ids replaced.
 
-
-def _manifest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """Per bucket, the newest version recorded by batches below ``before``."""
-    if not folder_exists(spark, f"{path}/manifest"):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    entries = spark.read.parquet(f"{path}/manifest")
-    if before is not None:
-        entries = entries.where(F.col("batch") < before)
-    return entries.groupBy("bucket").agg(F.max("version").alias("version"))
-
-
-def _rows(spark: SparkSession, path: str, current: DataFrame) -> DataFrame:
-    if not folder_exists(spark, f"{path}/data"):
-        return spark.createDataFrame([], LEDGER_SCHEMAS["allocations"]).withColumn("bucket", F.lit(0))
-    data = spark.read.parquet(f"{path}/data")
-    # The manifest has one row per bucket, so it is broadcast by a bound set by the bucket count.
-    return data.join(F.broadcast(current), ["bucket", "version"], "left_semi").drop("version")
-
-
-def merge_batch(batch: DataFrame, path: str, batch_id: int, buckets: int = 16) -> None:
-    """Merge one extract batch into the table at ``path``: new ids are added, known ids replaced."""
-    spark = batch.sparkSession
+    Returns the id ranges (of ``span`` ids each) that were written.
+    """
     incoming = conform(batch, "allocations").withColumn("__order", F.monotonically_increasing_id())
     # Combined on each executor first, so an id sent very often does not gather in one task.
     newest = F.max_by(F.struct(*ALLOCATION_COLUMNS), "__order").alias("row")
-    incoming = (incoming.groupBy("allocation_id").agg(newest).select("row.*")
-                .withColumn("bucket", _bucket(buckets)))
-    incoming = materialize(incoming)
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return
-    current = _manifest(spark, path, before=batch_id).where(F.col("bucket").isin(*touched))
-    kept = _rows(spark, path, current).join(incoming.select("allocation_id"), "allocation_id", "left_anti")
-    merged = kept.unionByName(incoming).withColumn("version", F.lit(batch_id).cast("long"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "version").parquet(f"{path}/data"))
-    entries = spark.createDataFrame([(b, batch_id) for b in touched], MANIFEST_SCHEMA)
-    (entries.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{path}/manifest"))
+    return merge_rows(incoming.groupBy("allocation_id").agg(newest).select("row.*"), path, batch_id, "allocation_id", span=span)
 
 
 def read_allocations_table(spark: SparkSession, path: str) -> DataFrame:
     """The merged allocations table as it stands after the last completed batch."""
-    return _rows(spark, path, _manifest(spark, path)).select(*ALLOCATION_COLUMNS)
+    return read_rows(spark, path, LEDGER_SCHEMAS["allocations"])
 
 
-def start_allocations_upsert(stream: DataFrame, path: str, checkpoint: str, buckets: int = 16,
+def start_allocations_upsert(stream: DataFrame, path: str, checkpoint: str, span: int = SPAN,
                              trigger: dict | None = None) -> StreamingQuery:
     """Merge every micro-batch of an allocation extract stream into the table at ``path``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, path, batch_id, span)
+
     writer = (stream.writeStream.queryName("allocations_upsert").outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: merge_batch(batch, path, batch_id, buckets)))
+              .option("checkpointLocation", checkpoint).foreachBatch(merge))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktally.functions.exprs import bit_clear, dec, gap_exceeds, utc_date, zero_line
+from stocktally.functions.keyed_table import merge_rows, read_rows
 from stocktally.operators import checks
 from stocktally.operators.integrity import backdated_rows
 from stocktally.params import AuditParams
@@ -156,14 +157,13 @@ def start_line_totals(ledger: Ledger, params: AuditParams, stream: DataFrame, si
 
     The running total per line lives in the state store; each batch receives
     the lines whose total changed, judges them against their net value, and
-    stores a new version of the out-of-balance table in which those lines are
-    replaced. A line that balances again drops out.
+    replaces those lines in the stored out-of-balance table. A line that
+    balances again drops out.
     """
     totals = (drop_repeats(stream.where(F.col("kind") == params.posting_kind))
               .groupBy("owner_id").agg(F.sum("amount").alias("postings_sum")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
         lines = ledger.stock_lines.where(F.col("kind") != params.unreconciled_line_kind)
         changed = batch.select(F.col("owner_id").alias("line_id"), "postings_sum")
@@ -175,9 +175,7 @@ def start_line_totals(ledger: Ledger, params: AuditParams, stream: DataFrame, si
             F.col("postings_sum").cast("decimal(18,4)").alias("postings_sum"),
             F.round(F.col("postings_sum") - F.col("net_value"), params.money_scale)
             .cast("decimal(18,4)").alias("difference"))
-        previous = read_version(spark, sink, previous_version(spark, sink, batch_id), LINE_TOTALS_SCHEMA)
-        kept = previous.join(changed.select("line_id"), "line_id", "left_anti")
-        write_version(kept.unionByName(labelled), sink, batch_id)
+        merge_rows(labelled, sink, batch_id, "line_id", replaced=changed)
         batch.unpersist()
 
     return _start(totals, "line_totals", checkpoint, handle, mode="update", trigger=trigger)
@@ -189,8 +187,8 @@ def start_missing_allocations(ledger: Ledger, params: AuditParams, lines: DataFr
 
     Both streams become events keyed by line id; a streaming aggregation keeps,
     per line, the line itself (once it has arrived) and whether any posting owns
-    it. Each batch re-judges the lines it changed and stores a new version of
-    the unmatched-lines table, removing a line once a posting arrives.
+    it. Each batch judges the lines it changed again and replaces them in the stored
+    table of unmatched lines, removing a line once a posting arrives.
     """
     line_fields = ["doc_id", "product_code", "flag", "qty", "unit_price"]
     line_events = lines.select("line_id", F.struct(*line_fields).alias("line"),
@@ -205,7 +203,6 @@ def start_missing_allocations(ledger: Ledger, params: AuditParams, lines: DataFr
         "doc_id", "doc_code", "doc_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
         candidates = (batch.where((F.col("posted") == 0) & F.col("line").isNotNull())
                       .select("line_id", "line.*")
@@ -213,9 +210,7 @@ def start_missing_allocations(ledger: Ledger, params: AuditParams, lines: DataFr
                              & ~zero_line(F.col("qty"), F.col("unit_price"), params.zero_qty, params.zero_price)))
         unmatched_now = candidates.join(docs, "doc_id").select(
             "line_id", "doc_id", "doc_code", "doc_date", "product_code")
-        previous = read_version(spark, sink, previous_version(spark, sink, batch_id), MISSING_SCHEMA)
-        kept = previous.join(batch.select("line_id"), "line_id", "left_anti")
-        write_version(kept.unionByName(unmatched_now), sink, batch_id)
+        merge_rows(unmatched_now, sink, batch_id, "line_id", replaced=batch)
         batch.unpersist()
 
     return _start(per_line, "missing_allocations", checkpoint, handle, mode="update", trigger=trigger)
@@ -238,11 +233,11 @@ def daily_counts_result(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def line_totals_result(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, LINE_TOTALS_SCHEMA)
+    return read_rows(spark, sink, LINE_TOTALS_SCHEMA)
 
 
 def missing_result(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, MISSING_SCHEMA)
+    return read_rows(spark, sink, MISSING_SCHEMA)
 
 
 def allocation_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktally import jobs
+from stocktally.functions.keyed_table import merge_rows, read_rows
 from stocktally.operators import checks, integrity
 from stocktally.params import AuditParams
 from stocktally.plans import upsert
@@ -187,7 +188,7 @@ def test_upsert_batches_replay_and_replacement(spark, waves):
 
     def run(where=location):
         stream = table_stream(spark, where, "allocations", max_files_per_trigger=1)
-        upsert.start_allocations_upsert(stream, table, checkpoint, buckets=4).awaitTermination()
+        upsert.start_allocations_upsert(stream, table, checkpoint, span=5_000).awaitTermination()
 
     run()
     add(1)
@@ -205,3 +206,24 @@ def test_upsert_batches_replay_and_replacement(spark, waves):
     assert merged.count() == everything.select("allocation_id").distinct().count()
     row = merged.where(F.col("allocation_id") == one.first().allocation_id).first()
     assert row.amount == one.first().amount
+
+
+def test_merge_writes_only_the_ranges_it_changes(spark):
+    path, schema = run_dir(spark, "keyed"), "id long, value string"
+
+    def merge(batch_id, rows, removed=()):
+        keys = spark.createDataFrame([(row[0],) for row in rows] + [(i,) for i in removed], "id long")
+        return merge_rows(spark.createDataFrame(rows, schema), path, batch_id, "id", keys, span=10)
+
+    def stored():
+        return sorted(map(tuple, read_rows(spark, path, schema).collect()))
+
+    assert stored() == []
+    assert merge(0, [(i, "a") for i in range(25)] + [(None, "x")]) == [0, 1, 2]
+    assert merge(1, [(30, "b"), (3, "a"), (14, "a")]) == [3]  # two rows are as stored
+    assert merge(2, [(14, None)], removed=[7, 99]) == [0, 1]
+    expected = [(i, "a") for i in range(25) if i not in (7, 14)] + [(14, None), (30, "b")]
+    assert stored() == sorted(expected, key=lambda row: row[0])
+    assert merge(2, [(14, None)], removed=[7, 99]) == [0, 1]  # replayed
+    assert merge(3, [], removed=[30]) == [3] and merge(4, [], removed=[30]) == []
+    assert stored() == sorted(expected[:-1], key=lambda row: row[0])
