@@ -31,7 +31,8 @@ def _read(spark: SparkSession, path: str, schema: str | T.StructType, current: d
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not current:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType(schema.fields).add("part", "string")).parquet(f"{path}/rows")
+    with_part = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+    rows = spark.read.schema(with_part).parquet(f"{path}/rows")
     return rows.where(F.col("part").isin([f"{r}-{batch}" for r, batch in current.items()])).drop("part")
 
 

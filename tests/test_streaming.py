@@ -11,6 +11,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktally import jobs
 from stocktally.functions.keyed_table import merge_rows, read_rows
@@ -209,7 +210,7 @@ def test_upsert_batches_replay_and_replacement(spark, waves):
 
 
 def test_merge_writes_only_the_ranges_it_changes(spark):
-    path, schema = run_dir(spark, "keyed"), "id long, value string"
+    path, schema = run_dir(spark, "keyed"), StructType.fromDDL("id long, value string")
 
     def merge(batch_id, rows, removed=()):
         keys = spark.createDataFrame([(row[0],) for row in rows] + [(i,) for i in removed], "id long")
@@ -227,3 +228,4 @@ def test_merge_writes_only_the_ranges_it_changes(spark):
     assert merge(2, [(14, None)], removed=[7, 99]) == [0, 1]  # replayed
     assert merge(3, [], removed=[30]) == [3] and merge(4, [], removed=[30]) == []
     assert stored() == sorted(expected[:-1], key=lambda row: row[0])
+    assert schema.names == ["id", "value"]
