@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktally.operators import checks, circumstances, integrity, owners, price_history, pricing, scope
 from stocktally.params import AuditParams
 from stocktally.plans import history, nightly, report, snapshot, upsert
-from stocktally.session import run_dir
+from stocktally.session import materialize, run_dir
 from stocktally.sources.ledger import read_ledger
 from stocktally.streaming import checks as streams
 from stocktally.streaming.io import table_stream
@@ -281,7 +281,7 @@ def report_messages(spark: SparkSession, location: str) -> DataFrame:
 
 def report_digest(spark: SparkSession, location: str) -> DataFrame:
     """One-row digest of the run: subject, capped body, count, whether to notify."""
-    return report.report_digest(_run_findings(spark, location), DEFAULT_PARAMS)
+    return report.report_digest(materialize(_run_findings(spark, location), "findings"), DEFAULT_PARAMS)
 
 
 def findings_count_by_check(spark: SparkSession, location: str) -> DataFrame:

@@ -78,16 +78,19 @@ def report_messages(findings: DataFrame) -> DataFrame:
 def report_digest(findings: DataFrame, params: AuditParams) -> DataFrame:
     """One row: subject, capped body, number of findings and whether to notify.
 
-    A single aggregate counts the findings and gathers only messages numbered
-    up to ``max_lines``, so the body never grows with the ledger.
+    Only the first ``max_lines`` findings are sorted out, by a top-k, and rendered; the others are just
+    counted. Both read ``findings``, so give a stored table where computing them costs much.
     """
-    messages = report_messages(findings)
     limit = params.max_lines
-    summary = messages.agg(
-        F.count(F.lit(1)).alias("finding_count"),
-        F.collect_list(F.when(F.col("seq") <= limit, F.struct("seq", "message"))).alias("lines"))
+    first = findings.orderBy(*report_order()).limit(limit)
+    # NULLs come first in a sorted array of structs, as they do in report order.
+    place = ["check_order", F.coalesce("parent_id", "entity_id").alias("group"), "parent_id", "entity_id"]
+    lines = first.select(F.lit(0).cast("long").alias("found"), F.struct(*place, message_text().alias("message")).alias("line"))
+    counted = findings.agg(F.count(F.lit(1)).alias("found"))
+    summary = counted.unionByName(lines, allowMissingColumns=True).agg(
+        F.sum("found").alias("finding_count"), F.collect_list("line").alias("lines"))
     subject = DIGEST_TITLE if params.db_label is None else f"{DIGEST_TITLE} {params.db_label}"
-    ordered = F.transform(F.array_sort(F.col("lines")), lambda s: s["message"])
+    ordered = F.transform(F.array_sort(F.col("lines")), lambda line: line["message"])
     body = F.concat(F.lit(DIGEST_CAVEAT + "\n\n"), F.array_join(ordered, "\n"))
     count = F.col("finding_count")
     return summary.select(
