@@ -115,8 +115,10 @@ def month_end_stock(ledger: Ledger, params: AuditParams, month_ends: Sequence[dt
     """The stock report of past month ends, valued by the lots' prices and by what postings booked.
 
     Quantities are worked back from the stock cards: what is on hand now plus what left the lot after
-    the month end. One pass sums every month end at once, per product and warehouse; ``month_ends`` should be
-    a few dozen at most. A lot is in a report from its delivery date on, also when it is empty.
+    the month end. Every lot and posting counts from one month end up to another, so it is added at the first
+    and taken off again at the second; running sums per product and warehouse, over at most one row per month end,
+    give the reports. ``month_ends`` should be a few dozen at most. A lot is in a report from its delivery date on,
+    also when it is empty.
     """
     lots = (ledger.deliveries.where(F.col("delivery_date").isNotNull() & F.col("unit_price").isNotNull())
             .join(ledger.lot_stock.where(F.col("qty_on_hand").isNotNull()).select(
@@ -125,21 +127,31 @@ def month_end_stock(ledger: Ledger, params: AuditParams, month_ends: Sequence[dt
     moved = (postings(ledger, params)
              .where((F.col("qty") != 0) & F.col("allocation_date").isNotNull() & F.col("amount").isNotNull())
              .select("allocation_id", "delivery_id", "allocation_date", "qty", "amount").distinct())
-    keys, value = ["product_id", "warehouse_id", "delivery_date"], F.col("left") * F.col("unit_price")
-    held = lots.select(*keys, F.lit(None).cast("date").alias("left_on"), F.col("left").alias("qty"),
-                       value.alias("by_lots"), value.alias("by_postings"))
-    gone = moved.join(lots, "delivery_id").select(
-        *keys, F.col("allocation_date").alias("left_on"), "qty", (F.col("qty") * F.col("unit_price")).alias("by_lots"),
-        F.col("amount").cast("decimal(37,8)").alias("by_postings"))
+    days = F.array(*[F.lit(day) for day in sorted(month_ends)])
 
-    def report(day: dt.date):
-        there = (F.col("delivery_date") <= F.lit(day)) & (F.col("left_on").isNull() | (F.col("left_on") > F.lit(day)))
-        return F.struct(F.lit(day).alias("month_end"), F.count(F.when(there & F.col("left_on").isNull(), 1)).alias("lots"),
-                        *[F.sum(F.when(there, F.col(name))).alias(name) for name in ("qty", "by_lots", "by_postings")])
+    def ends_before(date: str):
+        return F.size(F.filter(days, lambda day: day < F.col(date)))
 
-    summed = (held.unionByName(gone).groupBy("product_id", "warehouse_id")
-              .agg(F.array(*[report(day) for day in month_ends]).alias("reports"))
-              .select("product_id", "warehouse_id", F.inline("reports")).where(F.col("lots") > 0))
+    keys, value = ["product_id", "warehouse_id"], F.col("left") * F.col("unit_price")
+    held = lots.select(*keys, ends_before("delivery_date").alias("since"), F.lit(len(month_ends)).alias("until"),
+                       F.lit(1).alias("lots"), F.col("left").alias("qty"), value.alias("by_lots"), value.alias("by_postings"))
+    gone = moved.join(lots, "delivery_id").select(
+        *keys, ends_before("delivery_date").alias("since"), ends_before("allocation_date").alias("until"),
+        F.lit(0).alias("lots"), "qty", (F.col("qty") * F.col("unit_price")).alias("by_lots"),
+        F.col("amount").cast("decimal(37,8)").alias("by_postings"))
+    sums = ["lots", "qty", "by_lots", "by_postings"]
+    changes = (held.unionByName(gone).where(F.col("since") < F.col("until"))
+               .select(*keys, *sums, F.posexplode(F.array("since", "until")).alias("ends", "place"))
+               .where(F.col("place") < len(month_ends))
+               .groupBy(*keys, "place").agg(*[F.sum(F.when(F.col("ends") == 0, F.col(name)).otherwise(-F.col(name))).alias(name)
+                                              for name in sums]))
+    in_order = Window.partitionBy(*keys).orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # A report stays as it is until the next change.
+    unchanged = F.lead("place", 1, len(month_ends)).over(in_order) - F.col("place")
+    summed = (changes.select(*keys, "place", unchanged.alias("unchanged"), *[F.sum(name).over(so_far).alias(name) for name in sums])
+              .where(F.col("lots") > 0)
+              .select(*keys, *sums, F.explode(F.slice(days, F.col("place") + 1, F.col("unchanged"))).alias("month_end")))
     by_lots, by_postings = half_up(F.col("by_lots"), 4), half_up(F.col("by_postings"), 4)
     return summed.select("month_end", "product_id", "warehouse_id", money(F.col("qty")).alias("qty"),
                          by_lots.alias("value_by_lots"), by_postings.alias("value_by_postings"),

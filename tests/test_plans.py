@@ -7,6 +7,7 @@ import pytest
 
 from stocktally import jobs
 from stocktally.operators import checks
+from stocktally.operators.price_history import month_end_stock
 from stocktally.params import AuditParams
 from stocktally.plans.nightly import backfill_findings
 from stocktally.sources.ledger import read_ledger
@@ -92,3 +93,15 @@ def test_lookups_are_pruned_by_runtime_filters_at_scale(spark):
     # the posting, header and product scans.
     assert price.count("might_contain") >= 3
     assert totals.count("might_contain") >= 3
+
+
+def test_month_end_sums_do_not_widen_with_the_number_of_reports(spark):
+    """A row of sums for each report is held while they are added up, not one with the sums of all reports."""
+    ledger = read_ledger(spark, data_dir("sf0.001"))
+
+    def sums(months: int) -> int:
+        ends = [dt.date(2024, month, 28) for month in range(1, months + 1)]
+        plan = plan_text(month_end_stock(ledger, AuditParams(), ends))
+        return plan.count("partial_sum(") + plan.count("partial_count(")
+
+    assert 0 < sums(12) == sums(2)
