@@ -9,6 +9,7 @@ training documents' scores at their share of poor ones.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.functions.frames import number_rows
 from stocktally.llm.columns import SPACE_RUN, let
 from stocktally.session import materialize
 
@@ -68,45 +70,47 @@ def text_features(text: Column) -> Column:
         shares(body, F.length(body), CLASSES, []), words_and_lines(body)))
 
 
-def learn_ranking(labelled: DataFrame, max_documents: int = 50_000, partners: int = 4,
-                  regularisation: float = 1e-4) -> RankingModel:
-    """Learn from rows (id, features, label); label 1 is preferred to label 0.
+def _quantiles(scores: DataFrame, shares: list[float], rows: int) -> list[float]:
+    """Exact quantiles of the ``rows`` values in ``score``, interpolated between neighbours; only those reach the driver."""
+    places = [share * (rows - 1) for share in shares]
+    wanted = {at for place in places for at in (math.floor(place), math.ceil(place))}
+    ranked = number_rows(scores, [F.col("score")], "place").filter(F.col("place").isin([at + 1 for at in wanted]))
+    found = {row["place"] - 1: row["score"] for row in ranked.collect()}
+    return [found[math.floor(place)] + (place % 1) * (found[math.ceil(place)] - found[math.floor(place)]) for place in places]
 
-    At most about ``max_documents`` of them, chosen by a hash of the id, take part:
-    a model with a score of weights needs no more. Each poor document meets
-    ``partners`` good ones at least. Without both labels every score is 0.5.
+
+def learn_ranking(labelled: DataFrame, partners: int = 4, regularisation: float = 1e-4) -> RankingModel:
+    """Learn from all rows (id, features, label); label 1 is preferred to label 0.
+
+    Each document meets ``partners`` of the other label on average, those of the rarer label more.
+    Without both labels every score is 0.5.
     """
-    labelled = labelled.filter("label in (0, 1)")
+    labelled = materialize(labelled.filter("label in (0, 1)"), "labelled")
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
-    width = None
-    if len(sizes) == 2:
-        share = min(1.0, max_documents / sum(sizes.values()))
-        sample = materialize(labelled.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1),
-                             "labelled-sample")
-        # Both sides are dealt into as many groups as the smaller one has rows; a group's members are compared.
-        groups = max(1, int(share * min(sizes.values())))
-        turns = F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("turn")
-        dealt = sample.select("features", "label", "id", turns).withColumn(
-            "group", F.pmod(F.xxhash64("id", "turn"), F.lit(groups)))
-        good = dealt.filter("label = 1").select("turn", "group", F.col("features").alias("good"))
-        poor = dealt.filter("label = 0").select("turn", "group", F.col("features").alias("poor"), "id")
-        difference = F.zip_with("good", "poor", lambda a, b: a - b)
-        # Half of the pairs are turned round, so that both outcomes occur.
-        sign = F.when(F.pmod(F.xxhash64("id", "good"), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        pairs = (good.join(poor, ["turn", "group"]).withColumn("sign", sign)
-                 .select(array_to_vector(F.transform(difference, lambda d: d * F.col("sign"))).alias("features"),
-                         F.greatest("sign", F.lit(0.0)).alias("label")))
-        pairs = materialize(pairs, "preference-pairs")
-        if pairs.select("label").distinct().count() == 2:
-            fitted = LogisticRegression(fitIntercept=False, regParam=regularisation, maxIter=100).fit(pairs)
-            width = tuple(float(w) for w in fitted.coefficients)
-    if width is None:
+    if len(sizes) < 2:
+        return RankingModel((), 0.0)
+    # Both sides are dealt into as many groups as the smaller one has rows; a group's members are compared.
+    groups = min(sizes.values())
+    turns = F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("turn")
+    dealt = labelled.select("features", "label", "id", turns).withColumn(
+        "group", F.pmod(F.xxhash64("id", "turn"), F.lit(groups)))
+    good = dealt.filter("label = 1").select("turn", "group", F.col("features").alias("good"))
+    poor = dealt.filter("label = 0").select("turn", "group", F.col("features").alias("poor"), "id")
+    difference = F.zip_with("good", "poor", lambda a, b: a - b)
+    # Half of the pairs are turned round, so that both outcomes occur.
+    sign = F.when(F.pmod(F.xxhash64("id", "good"), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    pairs = (good.join(poor, ["turn", "group"]).withColumn("sign", sign)
+             .select(array_to_vector(F.transform(difference, lambda d: d * F.col("sign"))).alias("features"),
+                     F.greatest("sign", F.lit(0.0)).alias("label")))
+    pairs = materialize(pairs, "preference-pairs")
+    if pairs.select("label").distinct().count() < 2:
         return RankingModel((), 0.0)
-    model = RankingModel(width, 0.0)
-    poor_share = sizes[0] / sum(sizes.values())
-    low, high = sample.select(F.percentile(model.raw_score(F.col("features")), F.array(
-        F.lit(max(0.0, poor_share - 0.002)), F.lit(min(1.0, poor_share + 0.002))))).first()[0]
-    return RankingModel(width, (low + high) / 2)
+    fitted = LogisticRegression(fitIntercept=False, regParam=regularisation, maxIter=100).fit(pairs)
+    model = RankingModel(tuple(float(w) for w in fitted.coefficients), 0.0)
+    rows = sum(sizes.values())
+    around = [max(0.0, sizes[0] / rows - 0.002), min(1.0, sizes[0] / rows + 0.002)]
+    low, high = _quantiles(labelled.select(model.raw_score(F.col("features")).alias("score")), around, rows)
+    return RankingModel(model.weights, (low + high) / 2)
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, text: str = "text",

@@ -13,7 +13,7 @@ from stocktally.llm.line_dedup import drop_shared_lines
 from stocktally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from stocktally.llm.packing import END_OF_TEXT, pack_documents, pack_histogram
 from stocktally.llm.pieces import chunks, decode_chunks, encode_documents
-from stocktally.llm.quality_ranking import rank_quality
+from stocktally.llm.quality_ranking import learn_ranking, rank_quality
 from stocktally.llm.quality_rules import COMMON_WORDS, judge_quality
 from stocktally.llm.shards import shard_documents
 from tests.llm.texts import ASCII_LOWER, SCHEMA, WORD, corpus
@@ -195,6 +195,14 @@ def test_ranking_tells_held_out_documents_apart(spark):
     assert right >= 0.98 * sum(i < 900 and i % 3 == 1 for i in rows)
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    rows = 60_000
+    labelled = spark.range(rows).select("id", F.array(F.col("id") / rows).alias("features"), (F.col("id") >= rows // 4).cast("int").alias("label"))
+    model = learn_ranking(labelled)
+    # The threshold is the middle of the quantiles just below and above the share of poor documents, over all of them.
+    assert model.threshold == pytest.approx(model.weights[0] * 0.25 * (rows - 1) / rows, rel=1e-9)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
