@@ -6,7 +6,8 @@ takes the value of a filled one that a fixed random preference of its own picks
 Documents with equal sets are one from then on. In each bucket, stars join the most
 typical documents to the others, so the number of pairs grows with the bucket and
 not with its square. Stars from further documents follow as long as they still
-find links between groups.
+find links between groups. After that, all documents of different groups that share
+two buckets are compared, which unrelated ones rarely do.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BIN_STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 PREFERENCE = np.random.Generator(np.random.PCG64(7)).permuted(
     np.tile(np.arange(BINS, dtype=np.uint8), (BINS, 1)), axis=1)
 STARS = 4  # centres of a bucket in each round after the first, which has one
+LAST_STARS = 64  # at least so many in a round that goes on until all pairs were met
+BROADCAST_SHINGLES = 4_000_000  # 32 MB
 SMALL_SET = 100  # sets too small for the signature to estimate their similarity
 
 
@@ -119,10 +122,15 @@ def _confirmed(edges: DataFrame, reps: DataFrame, docs: DataFrame, width: int, p
                                        F.col("sketch").alias(f"sketch_{side}")), side)
     sizes_allow = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     close = materialize(_similar_sketches(edges.filter(sizes_allow), percent), "candidate-pairs")
+    if not close.limit(1).count():
+        return close.select("a", "b")
     wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     # Ids only: at most 2 million of them are broadcast, beyond that both sides are shuffled.
     sets = materialize(_full_sets(docs.join(sized_broadcast(wanted, 2_000_000), "id", "left_semi"), width),
                        "shingle-sets").dropDuplicates(["id"])
+    # A few sets in very many pairs are broadcast, so that they are not copied for every pair.
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
     both = (close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("in_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("in_b")), "b")
             .withColumn("common", F.size(F.array_intersect("in_a", "in_b"))))
@@ -147,6 +155,39 @@ def _star_edges(members: DataFrame, first: int, last: int) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def _in_groups(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    if components is None:
+        return members.withColumn("component", F.col("id"))
+    return members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _open_buckets(grouped: DataFrame, last: int, distinct: bool) -> DataFrame:
+    """Buckets of more than one group in which ``last`` centres have not met all pairs.
+
+    With ``distinct``, one bucket is left of those with equal members.
+    """
+    apart = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+             .filter((F.col("low") < F.col("high")) & (F.col("size") > last + 1)))
+    if distinct:
+        apart = apart.groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
+    apart = apart.select("bucket")
+    return materialize(grouped.join(materialize(apart, "buckets-apart"), "bucket"), "open-buckets")
+
+
+def _paired_buckets(grouped: DataFrame) -> DataFrame:
+    """A bucket for every two buckets of a text: its members share both.
+
+    Similar texts share about half of all their buckets (at 80 percent, one pair in 20,000 shares fewer than two);
+    texts that have only a passage in common seldom share two.
+    """
+    buckets = F.col("buckets")
+    pairs = F.transform(buckets, lambda one, at: F.transform(
+        F.slice(buckets, at + 2, F.size(buckets)), lambda other: F.xxhash64(one, other)))
+    return (grouped.groupBy("id", "typical", "component").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+            .select("id", "typical", "component", F.explode(F.flatten(pairs)).alias("bucket")))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
                           identity: str = "doc_id", complete: bool = False) -> DataFrame:
     """(identity, n_shingles, component_id, kept) for every row of ``docs``.
@@ -159,9 +200,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     compared with no other text and kept. Rows that repeat an id and its text are
     judged alike. An empty table gives an empty result.
 
-    The search ends once a round of centres finds no more link. With ``complete`` it goes on until
-    every two texts that share a bucket are in one group or were compared, which costs more
-    where a bucket holds many unrelated texts.
+    The search ends when every two texts that share two buckets are in one group or were compared. With ``complete``
+    one shared bucket is enough, which costs more where a bucket holds many unrelated texts.
     """
     docs = docs.select(F.col(identity).alias("id"), F.col(text).alias("text"))
     return _groups(docs, width, percent, complete).withColumnRenamed("id", identity)
@@ -181,21 +221,22 @@ def _groups(docs: DataFrame, width: int, percent: int, complete: bool = False) -
     # Who shares many buckets with many others is likely the text that the others were made from.
     typical = members.groupBy("id").agg(F.sum("size").alias("typical"))
     members = materialize(members.drop("size").join(typical, "id"), "bucket-members")
-    grouped, links, first, last = members.withColumn("component", F.col("id")), None, 1, 1
-    while True:
-        found = _confirmed(_star_edges(grouped, first, last), reps, docs, width, percent)
-        if found.limit(1).count():
+    links, components, last, step, every_pair = None, None, 0, 1, complete
+    grouped = _in_groups(members, components)
+    while grouped.limit(1).count():
+        found = _confirmed(_star_edges(grouped, last + 1, last + step), reps, docs, width, percent)
+        last += step
+        more = found.limit(1).count() > 0
+        if more:
             links = found if links is None else links.union(found)
             components = connected_components(links)
-            grouped = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        elif not complete or not grouped.limit(1).count():
-            break
+            grouped = _in_groups(members, components)
         # Buckets that still hold more than one group go on, with their next centres, unless all their pairs were met.
-        apart = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.count("*").alias("size"))
-                 .filter((F.col("low") < F.col("high")) & (F.col("size") > last + 1)).select("bucket"))
-        grouped = materialize(grouped.join(materialize(apart, "buckets-apart"), "bucket"), "open-buckets")
-        first, last = last + 1, last + (max(STARS, last) if complete else STARS)
+        grouped = _open_buckets(grouped, last, every_pair)
+        if not more and not every_pair:
+            grouped, last, every_pair = _open_buckets(_paired_buckets(grouped), 0, True), 0, True
+            members = grouped.drop("component")
+        step = max(LAST_STARS, last) if every_pair else STARS
     whole = reps.select(*same_set, F.col("id").alias("rep"))
     if links is not None:
         whole = whole.join(components.withColumnRenamed("id", "rep"), "rep", "left")

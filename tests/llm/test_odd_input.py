@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stocktally.llm import queries
+from stocktally.llm import near_duplicates, queries
 from stocktally.llm.curve_search import nearest_neighbours
 from stocktally.llm.line_dedup import drop_shared_lines
 from stocktally.llm.near_duplicates import near_duplicate_groups
@@ -59,3 +59,14 @@ def test_complete_search_links_chained_copies(spark):
     for complete in (False, True):
         groups = {row.doc_id: row.component_id for row in near_duplicate_groups(docs, 3, 85, complete=complete).collect()}
         assert all(groups[i] == 0 for i in range(60))
+
+
+def test_links_behind_unrelated_centres_are_found(spark, monkeypatch):
+    # All texts share two buckets, as texts with a long common passage can; the first centres are unrelated to the copies.
+    signatures = near_duplicates._signatures
+    monkeypatch.setattr(near_duplicates, "_signatures", lambda docs, width: signatures(docs, width).withColumn(
+        "bands", F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))))
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(12)]
+    docs = spark.createDataFrame([*enumerate(texts), (12, texts[10] + " end")], "doc_id long, text string")
+    groups = {row.doc_id: row.component_id for row in near_duplicate_groups(docs, 3, 85).collect()}
+    assert groups == {i: i for i in range(12)} | {12: 10}
