@@ -71,10 +71,13 @@ def text_features(text: Column) -> Column:
 
 
 def _quantiles(scores: DataFrame, shares: list[float], rows: int) -> list[float]:
-    """Exact quantiles of the ``rows`` values in ``score``, interpolated between neighbours; only those reach the driver."""
+    """Exact quantiles of the ``rows`` values in ``score``, interpolated between neighbours; only those reach the driver.
+
+    Sorting by ``id`` too deals the equal scores of copies over several tasks.
+    """
     places = [share * (rows - 1) for share in shares]
     wanted = {at for place in places for at in (math.floor(place), math.ceil(place))}
-    ranked = number_rows(scores, [F.col("score")], "place").filter(F.col("place").isin([at + 1 for at in wanted]))
+    ranked = number_rows(scores, [F.col("score"), F.col("id")], "place").filter(F.col("place").isin([at + 1 for at in wanted]))
     found = {row["place"] - 1: row["score"] for row in ranked.collect()}
     return [found[math.floor(place)] + (place % 1) * (found[math.ceil(place)] - found[math.floor(place)]) for place in places]
 
@@ -109,7 +112,7 @@ def learn_ranking(labelled: DataFrame, partners: int = 4, regularisation: float
     model = RankingModel(tuple(float(w) for w in fitted.coefficients), 0.0)
     rows = sum(sizes.values())
     around = [max(0.0, sizes[0] / rows - 0.002), min(1.0, sizes[0] / rows + 0.002)]
-    low, high = _quantiles(labelled.select(model.raw_score(F.col("features")).alias("score")), around, rows)
+    low, high = _quantiles(labelled.select("id", model.raw_score(F.col("features")).alias("score")), around, rows)
     return RankingModel(model.weights, (low + high) / 2)
 
 
