@@ -178,7 +178,7 @@ def _open_buckets(grouped: DataFrame, last: int, distinct: bool) -> DataFrame:
 def _paired_buckets(grouped: DataFrame) -> DataFrame:
     """A bucket for every two buckets of a text: its members share both.
 
-    Similar texts share about half of all their buckets (at 80 percent, one pair in 20,000 shares fewer than two);
+    Similar texts share a third of all their buckets or more (at 80 percent, one pair in 20,000 shares fewer than two);
     texts that have only a passage in common seldom share two.
     """
     buckets = F.col("buckets")
