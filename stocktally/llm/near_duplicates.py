@@ -3,22 +3,23 @@
 One permutation of all shingle hashes fills every bin of a signature; an empty bin
 takes the value of a filled one that a fixed random preference of its own picks
 (optimal densification). Bands of the signature put documents into buckets.
-Documents with equal sets are one from then on. In each bucket, stars join the most
-typical documents to the others, so the number of pairs grows with the bucket and
-not with its square. Stars from further documents follow as long as they still
-find links between groups. After that, all documents of different groups that share
-two buckets are compared, which unrelated ones rarely do.
+Documents with equal sets are one from then on. Buckets with the same most typical
+document form a region, so that a group of copies is searched once and not once in
+each of its buckets. Every two documents of a region meet in a task, as blocks of
+documents and never as rows of pairs: first their signatures, then the full sets of
+those that may have a partner. A task starts with typical documents, and those that it
+has linked are compared with each other no more. Documents that stay apart from the
+rest are compared with all of their region.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stocktally.functions.frames import sized_broadcast
 from stocktally.llm.columns import row_hash, rows_in
@@ -32,12 +33,18 @@ BIN_STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 # Row i: in which order bin i prefers the other bins when it is empty.
 PREFERENCE = np.random.Generator(np.random.PCG64(7)).permuted(
     np.tile(np.arange(BINS, dtype=np.uint8), (BINS, 1)), axis=1)
-STARS = 4  # centres of a bucket in each round after the first, which has one
-LAST_STARS = 64  # at least so many in a round that goes on until all pairs were met
-BROADCAST_SHINGLES = 4_000_000  # 32 MB
+BLOCK_TEXTS = 1024  # signatures compared at a time with as many others
+BLOCK_SHINGLES = 1 << 18  # the same for full sets, 2 MB
 SMALL_SET = 100  # sets too small for the signature to estimate their similarity
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches: hashing takes many times the memory of the texts."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            yield batch.slice(at, 500)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash in each of BINS equal ranges of the hash values; ``shingles`` is sorted and not empty."""
     first = np.searchsorted(shingles, BIN_STARTS)
@@ -85,107 +92,103 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """(id, set_a, shingles), with set_a as in ``_signatures``."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                sets = pa.array([found.view(np.int64) for found in shingle_sets(part.column(1), width)],
-                                pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), sets], ["id", "shingles"])
+        for batch in _slices(batches):
+            found = list(shingle_sets(batch.column(1), width))
+            sums = np.array([shingles.sum(dtype=np.uint64) for shingles in found], np.uint64)
+            sets = pa.array([shingles.view(np.int64) for shingles in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums.view(np.int64)), sets],
+                                             ["id", "set_a", "shingles"])
 
-    return docs.mapInArrow(hashes, f"id {kind}, shingles array<long>")
+    return docs.mapInArrow(hashes, f"id {kind}, set_a long, shingles array<long>")
 
 
-def _similar_sketches(edges: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose signatures agree far too rarely for the threshold (over six standard errors)."""
-    least = int(BINS * (percent / 100 - 0.2))
+def _regions(reps: DataFrame) -> DataFrame:
+    """(centre, id, typical): the members of all buckets whose most typical text is ``centre``."""
+    in_buckets = reps.select("id", F.explode("bands").alias("bucket"))
+    shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = materialize(in_buckets.join(materialize(shared, "shared-buckets"), "bucket"), "buckets")
+    # Who shares many buckets with many others is likely the text that the others were made from.
+    typical = members.groupBy("id").agg(F.sum("size").alias("typical"))
+    members = materialize(members.select("id", "bucket").join(typical, "id"), "bucket-members")
+    centres = members.groupBy("bucket").agg(F.max(F.struct("typical", "id"))["id"].alias("centre"))
+    return materialize(members.join(materialize(centres, "centres"), "bucket").select("centre", "id", "typical").distinct(),
+                       "regions")
 
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, BINS)
-                     for name in ("sketch_a", "sketch_b")]
-            small = np.minimum(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()) < SMALL_SET
-            close = small | ((sides[0] == sides[1]).sum(1) >= least)
-            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(close))
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
-        agree, f"a {kind}, b {kind}, n_a long, n_b long")
-
-
-def _confirmed(edges: DataFrame, reps: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ``edges`` whose full sets are similar enough."""
-    for side in ("a", "b"):
-        edges = edges.join(reps.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                       F.col("sketch").alias(f"sketch_{side}")), side)
-    sizes_allow = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    close = materialize(_similar_sketches(edges.filter(sizes_allow), percent), "candidate-pairs")
-    if not close.limit(1).count():
-        return close.select("a", "b")
-    wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    # Ids only: at most 2 million of them are broadcast, beyond that both sides are shuffled.
-    sets = materialize(_full_sets(docs.join(sized_broadcast(wanted, 2_000_000), "id", "left_semi"), width),
-                       "shingle-sets").dropDuplicates(["id"])
-    # A few sets in very many pairs are broadcast, so that they are not copied for every pair.
-    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
-        sets = F.broadcast(sets)
-    both = (close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("in_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("in_b")), "b")
-            .withColumn("common", F.size(F.array_intersect("in_a", "in_b"))))
-    return materialize(both.filter(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
-                       .select("a", "b"), "links")
-
-
-def _star_edges(members: DataFrame, first: int, last: int) -> DataFrame:
-    """Pairs (a, b) of the centres ranked ``first`` to ``last`` with the bucket's members in other groups."""
-    order = Window.partitionBy("bucket").orderBy(F.desc("typical"), "id")
-    centres = (members.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= last)
-               .filter(F.col("rank") >= first)
-               .groupBy("bucket").agg(F.collect_list(F.struct("id", "component")).alias("centres")))
-    # Stored, so that the members are shuffled on their own and Spark can split a very large bucket.
-    centres = materialize(centres, "centres")
-    # A bucket's few centres travel as one array: the join gives one row per member, however many centres there are,
-    # and a centre that a member meets in several buckets is paired with it once.
-    others = F.filter("centres", lambda centre: centre["component"] != F.col("component"))["id"]
-    met = (members.join(centres, "bucket").select("id", others.alias("centres")).filter(F.size("centres") > 0)
-           .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("centres"))).alias("centres")))
-    return (met.select("id", F.explode("centres").alias("centre"))
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-
-
-def _in_groups(members: DataFrame, components: DataFrame | None) -> DataFrame:
-    if components is None:
-        return members.withColumn("component", F.col("id"))
-    return members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
-def _open_buckets(grouped: DataFrame, last: int, distinct: bool) -> DataFrame:
-    """Buckets of more than one group in which ``last`` centres have not met all pairs.
-
-    With ``distinct``, one bucket is left of those with equal members.
-    """
-    apart = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
-             .filter((F.col("low") < F.col("high")) & (F.col("size") > last + 1)))
-    if distinct:
-        apart = apart.groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
-    apart = apart.select("bucket")
-    return materialize(grouped.join(materialize(apart, "buckets-apart"), "bucket"), "open-buckets")
+
+def _blocks(members: DataFrame, weight: str, most: int) -> GroupedData:
+    """Groups in which every two members of a region meet: two blocks each, of about ``most`` by the sum of ``weight``."""
+    blocks = members.groupBy("centre").agg(F.ceil(F.sum(F.expr(weight)) / most).alias("blocks"))
+    placed = (members.join(blocks, "centre").withColumn("block", F.pmod(F.xxhash64("id", "set_a"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    placed = placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    keys = ["centre", "low", "high"]
+    # Otherwise rows stay where the join by centre put them, and one task compares all blocks of a large region. With a
+    # number given, Spark does not merge the tasks: their rows are few for the time that they take.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, *keys).groupBy(*keys)
 
 
-def _paired_buckets(grouped: DataFrame) -> DataFrame:
-    """A bucket for every two buckets of a text: its members share both.
+def _with_partners(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Keeps the texts whose size and signature allow a link with another one of the table.
 
-    Similar texts share a third of all their buckets or more (at 80 percent, one pair in 20,000 shares fewer than two);
-    texts that have only a passage in common seldom share two.
+    Signatures rule a pair out if they agree far too rarely for the threshold (over six standard errors).
     """
-    buckets = F.col("buckets")
-    pairs = F.transform(buckets, lambda one, at: F.transform(
-        F.slice(buckets, at + 2, F.size(buckets)), lambda other: F.xxhash64(one, other)))
-    return (grouped.groupBy("id", "typical", "component").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-            .select("id", "typical", "component", F.explode(F.flatten(pairs)).alias("bucket")))
+    least = int(BINS * (percent / 100 - 0.2))
+
+    def partners(table: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+        sizes = table.column("n_shingles").to_numpy()
+        found = np.zeros(len(sizes), bool)
+        for i in range(len(sizes)):
+            if found[i]:
+                continue
+            smaller = np.minimum(sizes, sizes[i])
+            near = 100 * smaller >= percent * np.maximum(sizes, sizes[i])
+            near[i] = False
+            at = np.flatnonzero(near)
+            at = at[(smaller[at] < SMALL_SET) | ((sketches[at] == sketches[i]).sum(1) >= least)]
+            found[at] = True
+            found[i] = len(at) > 0
+        return table.select(["centre", "id", "set_a", "typical"]).filter(pa.array(found))
+
+    return partners
+
+
+def _links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds links (a, b) that join all texts of the table which links join at all, one less than texts at most."""
+
+    def links(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("typical", "descending")])
+        sets = pa.concat_arrays(table.column("shingles").chunks)
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        _, codes, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Shingle c is held by the texts owners[begins[c]:begins[c] + holders[c]].
+        owners = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(codes, kind="stable")]
+        begins, ends = np.cumsum(holders) - holders, np.cumsum(sizes)
+        group, pairs = np.arange(len(sizes)), []
+        for i in range(len(sizes)):
+            if i and group[i] == group[0]:
+                continue  # every text outside this group is compared with all others in its turn
+            shared = codes[ends[i] - sizes[i]:ends[i]]
+            shared = shared[holders[shared] > 1]
+            if 100 * len(shared) < percent * sizes[i]:
+                continue  # too many shingles that no other text has
+            counts = holders[shared]
+            at = np.arange(counts.sum()) + np.repeat(begins[shared] - np.cumsum(counts) + counts, counts)
+            common = np.bincount(owners[at], minlength=len(sizes))
+            near = np.flatnonzero((100 * common >= percent * (sizes + sizes[i] - common)) & (group != group[i]))
+            groups, first = np.unique(group[near], return_index=True)
+            pairs += [(i, j) for j in near[first]]
+            group[np.isin(group, groups)] = group[i]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        ids = table.column("id")
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
@@ -200,48 +203,32 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     compared with no other text and kept. Rows that repeat an id and its text are
     judged alike. An empty table gives an empty result.
 
-    The search ends when every two texts that share two buckets are in one group or were compared. With ``complete``
-    one shared bucket is enough, which costs more where a bucket holds many unrelated texts.
+    Every two texts that share a bucket are in one group or were compared, with or without ``complete``.
     """
     docs = docs.select(F.col(identity).alias("id"), F.col(text).alias("text"))
-    return _groups(docs, width, percent, complete).withColumnRenamed("id", identity)
+    return _groups(docs, width, percent).withColumnRenamed("id", identity)
 
 
-def _groups(docs: DataFrame, width: int, percent: int, complete: bool = False) -> DataFrame:
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The groups of ``docs`` (id, text, and any columns to pass on)."""
     signed = materialize(_signatures(docs, width), "signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     reps = materialize(signed.filter("n_shingles > 0").groupBy(*same_set)
                        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
                        "distinct-sets")
-    in_buckets = reps.filter("id is not null").select("id", F.explode("bands").alias("bucket"))
-    shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = materialize(shared, "shared-buckets")
-    members = materialize(in_buckets.join(shared, "bucket"), "buckets")
-    # Who shares many buckets with many others is likely the text that the others were made from.
-    typical = members.groupBy("id").agg(F.sum("size").alias("typical"))
-    members = materialize(members.drop("size").join(typical, "id"), "bucket-members")
-    links, components, last, step, every_pair = None, None, 0, 1, complete
-    grouped = _in_groups(members, components)
-    while grouped.limit(1).count():
-        found = _confirmed(_star_edges(grouped, last + 1, last + step), reps, docs, width, percent)
-        last += step
-        more = found.limit(1).count() > 0
-        if more:
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-            grouped = _in_groups(members, components)
-        # Buckets that still hold more than one group go on, with their next centres, unless all their pairs were met.
-        grouped = _open_buckets(grouped, last, every_pair)
-        if not more and not every_pair:
-            grouped, last, every_pair = _open_buckets(_paired_buckets(grouped), 0, True), 0, True
-            members = grouped.drop("component")
-        step = max(LAST_STARS, last) if every_pair else STARS
-    whole = reps.select(*same_set, F.col("id").alias("rep"))
-    if links is not None:
-        whole = whole.join(components.withColumnRenamed("id", "rep"), "rep", "left")
-    else:
-        whole = whole.withColumn("component", F.col("rep"))
+    kind = docs.schema["id"].dataType.simpleString()
+    texts = reps.filter("id is not null")
+    members = _regions(texts).join(texts.select("id", "set_a", "n_shingles", "sketch"), "id")
+    close = materialize(_blocks(members, "1", BLOCK_TEXTS).applyInArrow(
+        _with_partners(percent), f"centre {kind}, id {kind}, set_a long, typical long").distinct(), "candidates")
+    # Ids only: at most 2 million of them are broadcast, beyond that both sides are shuffled.
+    wanted = sized_broadcast(close.select("id").distinct(), 2_000_000)
+    sets = materialize(_full_sets(docs.select("id", "text").join(wanted, "id", "left_semi"), width), "shingle-sets")
+    members = close.join(sets.dropDuplicates(["id", "set_a"]), ["id", "set_a"])
+    links = materialize(_blocks(members, "size(shingles)", BLOCK_SHINGLES).applyInArrow(
+        _links(percent), f"a {kind}, b {kind}"), "links")
+    whole = (reps.select(*same_set, F.col("id").alias("rep"))
+             .join(connected_components(links).withColumnRenamed("id", "rep"), "rep", "left"))
     component = F.coalesce("component", "rep", "id")
     others = docs.columns[2:]
     return (signed.select("id", *same_set, *others).join(whole, same_set, "left")
