@@ -1,7 +1,9 @@
 """Near duplicates in a large group of texts that were made from one text."""
 
 import random
+from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,13 @@ def test_blocks_of_a_region_are_spread_over_tasks(spark):
     grouped = near_duplicates._blocks(members, "1", 50).applyInArrow(lambda table: table.select(["id"]), "id long")
     tasks = grouped.select(F.spark_partition_id()).distinct().count()
     assert tasks > 1 and grouped.distinct().count() == 1000
+
+
+def test_texts_are_hashed_in_small_batches():
+    docs = MagicMock(columns=["id", "text"])
+    near_duplicates._signatures(docs, 3)
+    sign = docs.mapInArrow.call_args.args[0]
+    batch = pa.record_batch({"id": range(1200), "text": [f"made up text {i}" for i in range(1200)]})
+    signed = list(sign(iter([batch])))
+    assert max(len(part) for part in signed) <= 500
+    assert [i for part in signed for i in part.column("id").to_pylist()] == list(range(1200))
