@@ -89,7 +89,7 @@ def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = 100_000,
         for batch in batches:
             for at in range(0, len(batch), 200):
                 some = batch.slice(at, 200)
-                ids = processor.encode(some.column(3).to_pylist(), num_threads=1)
+                ids = processor.encode(some.column(3).to_pylist(), out_type="numpy", num_threads=1)
                 # Within a word, the space that the model puts before every text is not the document's.
                 ids = [found[1:] if chunk and not spaced else found for found, chunk, spaced in zip(
                     ids, some.column(1).to_pylist(), some.column(2).to_pylist())]
@@ -103,6 +103,11 @@ def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = 100_000,
             .withColumnRenamed("id", identity))
 
 
+def decode_ids(processor, ids: pa.Array) -> list[str]:
+    """The text of every list of ids, passed as arrays: making a Python object of each id takes longer than decoding."""
+    return processor.decode([row.values.to_numpy() for row in ids], num_threads=1)
+
+
 def decode_chunks(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with a column ``decoded``, the text of each row's ``ids``."""
     schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
@@ -114,7 +119,7 @@ def decode_chunks(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 some = batch.slice(at, 200)
-                texts = processor.decode(some.column("ids").to_pylist(), num_threads=1)
+                texts = decode_ids(processor, some.column("ids"))
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())],
                                                  [*some.schema.names, "decoded"])
 

@@ -2,9 +2,11 @@ import collections
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ import corpus_pipeline
 from stocktally.llm.line_dedup import drop_shared_lines
 from stocktally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from stocktally.llm.packing import END_OF_TEXT, pack_documents, pack_histogram
-from stocktally.llm.pieces import chunks, decode_chunks, encode_documents
+from stocktally.llm.pieces import chunks, decode_chunks, decode_ids, encode_documents
 from stocktally.llm.quality_ranking import learn_ranking, rank_quality
 from stocktally.llm.quality_rules import COMMON_WORDS, judge_quality
 from stocktally.llm.shards import shard_documents
@@ -182,6 +184,23 @@ def test_long_texts_without_spaces_are_cut_where_no_piece_joins_two_characters(s
     assert len(found[0]) > 50 and len(found[1]) > 50
 
 
+def test_decoding_a_column_of_ids_costs_little_more_than_the_decoding_itself():
+    from sentencepiece import SentencePieceProcessor
+
+    processor, rng = SentencePieceProcessor(model_proto=_tokenizer("piece_bpe_32k.model")), random.Random(5)
+    ids = [[], *([rng.randrange(300, 30_000) for _ in range(1000)] for _ in range(300)), [264, 287]]
+    column = pa.array([[5], *ids], pa.list_(pa.int32())).slice(1)
+
+    def seconds(work):
+        start = time.process_time()
+        assert work() == texts
+        return time.process_time() - start
+
+    texts = processor.decode(ids, num_threads=1)
+    alone = min(seconds(lambda: processor.decode(ids, num_threads=1)) for _ in range(5))
+    assert min(seconds(lambda: decode_ids(processor, column)) for _ in range(5)) < 2 * alone
+
+
 def test_ranking_tells_held_out_documents_apart(spark):
     # Made-up texts: poor ones repeat symbols after each word.
     good = [(i, f"the lot {i} of goods moved to row {i * 7} and the clerk noted it.") for i in range(0, 400, 2)]
